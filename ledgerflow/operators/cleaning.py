@@ -24,8 +24,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerflow.functions.money import balance_integrity_ok, nan_to_null
-from ledgerflow.functions.text import blank_to_unknown, clean_category, clean_code
-from ledgerflow.functions.time import day_of_week, is_weekend, parse_timestamp
+from ledgerflow.functions.text import (
+    UNICODE_WHITESPACE,
+    blank_to_unknown,
+    clean_category,
+    clean_code,
+)
+from ledgerflow.functions.time import TIMESTAMP_PATTERN, day_of_week, is_weekend, parse_timestamp
 from ledgerflow.schema import CATEGORY_COLUMNS, DERIVED_COLUMNS, MONEY_COLUMNS
 
 SEQ = "_ingest_seq"
@@ -218,8 +223,10 @@ def _sql_text(s: str) -> str:
     return "'" + s.replace("'", "''") + "'"
 
 
-_WS = _sql_text(__import__("ledgerflow.functions.text", fromlist=["x"]).UNICODE_WHITESPACE)
-_TS_RE = _sql_text(__import__("ledgerflow.functions.time", fromlist=["x"]).TIMESTAMP_PATTERN)
+WHITESPACE_SQL = _sql_text(UNICODE_WHITESPACE)
+TIMESTAMP_SQL_PATTERN = _sql_text(TIMESTAMP_PATTERN)
+_WS = WHITESPACE_SQL
+_TS_RE = TIMESTAMP_SQL_PATTERN
 
 CLEAN_CTE = f"""
 WITH _lf_parsed AS (
@@ -284,3 +291,17 @@ SELECT
   (SELECT count(*) - count(DISTINCT transaction_id) FROM _lf_amount) AS duplicates,
   (SELECT count(*) FROM clean_transactions) AS clean_rows
 """
+
+QUARANTINE_REJECTED_ROWS_SQL = CLEAN_CTE + """
+, _lf_kept AS (SELECT transaction_id, min(_ingest_seq) AS kept FROM _lf_amount GROUP BY 1)
+SELECT p._ingest_seq, p.transaction_id, CAST(r."timestamp" AS VARCHAR) AS timestamp_text,
+       CASE WHEN p.transaction_id IS NULL OR p."timestamp" IS NULL THEN 'null_key'
+            WHEN a._ingest_seq IS NULL THEN 'amount'
+            ELSE 'duplicate' END AS reason,
+       CASE WHEN a._ingest_seq IS NOT NULL THEN k.kept END AS kept_seq
+FROM _lf_parsed p
+JOIN raw_transactions r ON r._ingest_seq = p._ingest_seq
+LEFT JOIN _lf_amount a ON a._ingest_seq = p._ingest_seq
+LEFT JOIN _lf_kept k ON k.transaction_id = p.transaction_id
+WHERE NOT EXISTS (SELECT 1 FROM clean_transactions c WHERE c._ingest_seq = p._ingest_seq)
+"""
