@@ -9,6 +9,8 @@ from pyspark.sql import types as T
 from ledgerflow.functions.text import clean_category, clean_code, is_blank
 from ledgerflow.functions.time import parse_timestamp
 from ledgerflow.operators.cleaning import KEY, SEQ, parsed_time
+from ledgerflow.operators.cleaning import TIMESTAMP_SQL_PATTERN as _RE
+from ledgerflow.operators.cleaning import WHITESPACE_SQL as _W
 from ledgerflow.operators.ordered import running_max_before
 from ledgerflow.schema import REQUIRED_COLUMNS, type_is_usable
 
@@ -145,7 +147,6 @@ def late_arrivals(raw: DataFrame, tolerance_seconds: int = 3600) -> DataFrame:
 
 
 # DuckDB SQL stating what the profiling queries return, over raw_transactions.
-from ledgerflow.operators.cleaning import TIMESTAMP_SQL_PATTERN as _RE, WHITESPACE_SQL as _W
 
 _PARSE = (f"CASE WHEN regexp_matches(trim(CAST(\"timestamp\" AS VARCHAR), {_W}), {_RE}) "
           f"THEN TRY_CAST(trim(CAST(\"timestamp\" AS VARCHAR), {_W}) AS TIMESTAMP) END")

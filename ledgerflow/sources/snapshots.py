@@ -48,3 +48,10 @@ def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
     if not is_complete(spark, path):
         raise FileNotFoundError(f"no complete snapshot at {path}")
     return spark.read.parquet(path)
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder this run created itself (for example a staging copy)."""
+    fs, hpath = _fs_and_path(spark, path)
+    if fs.exists(hpath):
+        fs.delete(hpath, True)
