@@ -70,3 +70,57 @@ def dense_ids(df: DataFrame, order: str, id_col: str, start: int | Column = 1,
     joined = bucketed.join(F.broadcast(offsets), BUCKET, "left")
     return joined.withColumn(
         id_col, (base + F.col("_lf_offset") + local - 1).cast("int")).drop(BUCKET, "_lf_offset")
+
+
+def _slice_summary_prev(summary: DataFrame, key: list[str], slice_col: str, value: str,
+                        out: str) -> DataFrame:
+    w = Window.partitionBy(*key).orderBy(slice_col)
+    return summary.withColumn(out, F.lag(value).over(w)).drop(value)
+
+
+def previous_in_key(df: DataFrame, key: list[str], order: list[str], carry: list[str],
+                    slice_expr: Column, prefix: str = "prev_") -> DataFrame:
+    """Add ``prefix + c`` for each ``c`` in ``carry``: its value on the previous row of the key.
+
+    Rows are ordered by ``order`` within each key. ``slice_expr`` must be
+    non-decreasing in that order (for example the event hour). Work happens
+    per (key, slice), so one very busy key is spread over many tasks; a
+    summary with one row per (key, slice) carries each slice's last row to
+    the next slice. ``prefix + "exists"`` tells a first row from a previous
+    row whose carried values are null.
+    """
+    sliced = df.withColumn("_lf_slice", slice_expr)
+    part = key + ["_lf_slice"]
+    w = Window.partitionBy(*part).orderBy(*order)
+    marked = sliced.withColumn("_lf_rn", F.row_number().over(w))
+    payload = F.struct(*[F.col(c).alias(c) for c in carry])
+    marked = marked.withColumn("_lf_prev_in", F.lag(payload).over(w))
+    last = sliced.groupBy(*part).agg(
+        F.max_by(payload, F.struct(*[F.col(c) for c in order])).alias("_lf_last"))
+    carried = _slice_summary_prev(last, key, "_lf_slice", "_lf_last", "_lf_prev_slice")
+    joined = marked.join(carried, part, "left")
+    prev = F.when(F.col("_lf_rn") == 1, F.col("_lf_prev_slice")).otherwise(F.col("_lf_prev_in"))
+    joined = joined.withColumn("_lf_prev", prev)
+    out = joined.withColumns({prefix + c: F.col(f"_lf_prev.{c}") for c in carry})
+    out = out.withColumn(prefix + "exists", F.col("_lf_prev").isNotNull())
+    return out.drop("_lf_slice", "_lf_rn", "_lf_prev_in", "_lf_prev_slice", "_lf_prev")
+
+
+def running_sum_in_key(df: DataFrame, key: list[str], order: list[str], value: str, out: str,
+                       slice_expr: Column) -> DataFrame:
+    """``out`` = sum of ``value`` over the key's rows up to and including this one, in ``order``.
+
+    Sliced like :func:`previous_in_key`: within-slice running sums plus the
+    totals of the key's earlier slices.
+    """
+    sliced = df.withColumn("_lf_slice", slice_expr)
+    part = key + ["_lf_slice"]
+    w = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    within = sliced.withColumn("_lf_within", F.sum(value).over(w))
+    totals = sliced.groupBy(*part).agg(F.sum(value).alias("_lf_total"))
+    before = totals.withColumn("_lf_before", F.coalesce(F.sum("_lf_total").over(
+        Window.partitionBy(*key).orderBy("_lf_slice").rowsBetween(Window.unboundedPreceding, -1)),
+        F.lit(0))).drop("_lf_total")
+    joined = within.join(before, part, "left")
+    return joined.withColumn(out, F.col("_lf_before") + F.col("_lf_within")).drop(
+        "_lf_slice", "_lf_within", "_lf_before")
