@@ -228,24 +228,21 @@ TIMESTAMP_SQL_PATTERN = _sql_text(TIMESTAMP_PATTERN)
 _WS = WHITESPACE_SQL
 _TS_RE = TIMESTAMP_SQL_PATTERN
 
-CLEAN_CTE = f"""
-WITH _lf_parsed AS (
+def sql_parse(source: str) -> str:
+    """DuckDB SELECT parsing the time and nulling NaN money of ``source``."""
+    return f"""
   SELECT * REPLACE (
     CASE WHEN regexp_matches(trim(CAST("timestamp" AS VARCHAR), {_WS}), {_TS_RE})
          THEN TRY_CAST(trim(CAST("timestamp" AS VARCHAR), {_WS}) AS TIMESTAMP) END AS "timestamp",
     CASE WHEN isnan(amount_ngn) THEN NULL ELSE amount_ngn END AS amount_ngn,
     CASE WHEN isnan(balance_before_ngn) THEN NULL ELSE balance_before_ngn END AS balance_before_ngn,
     CASE WHEN isnan(balance_after_ngn) THEN NULL ELSE balance_after_ngn END AS balance_after_ngn)
-  FROM raw_transactions
-), _lf_keyed AS (
-  SELECT * FROM _lf_parsed WHERE transaction_id IS NOT NULL AND "timestamp" IS NOT NULL
-), _lf_amount AS (
-  SELECT * FROM _lf_keyed
-  WHERE amount_ngn > 0 OR NOT EXISTS (SELECT 1 FROM _lf_keyed WHERE amount_ngn <= 0)
-), _lf_first AS (
-  SELECT * FROM _lf_amount
-  QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY _ingest_seq) = 1
-), _lf_norm AS (
+  FROM {source}"""
+
+
+def sql_normalise(source: str) -> str:
+    """DuckDB SELECT applying the category text rules to ``source``."""
+    return f"""
   SELECT * REPLACE (
     upper(trim(coalesce(CAST(transaction_type AS VARCHAR), 'UNKNOWN'), {_WS})) AS transaction_type,
     upper(trim(coalesce(CAST(channel AS VARCHAR), 'UNKNOWN'), {_WS})) AS channel,
@@ -255,8 +252,14 @@ WITH _lf_parsed AS (
       AS merchant_category_code,
     CASE WHEN trim(merchant_name, {_WS}) = '' THEN 'UNKNOWN' ELSE merchant_name END AS merchant_name,
     CASE WHEN trim(device_id, {_WS}) = '' THEN 'UNKNOWN' ELSE device_id END AS device_id)
-  FROM _lf_first
-), clean_transactions AS (
+  FROM {source}"""
+
+
+def sql_derive(source: str) -> str:
+    """DuckDB SELECT adding calendar parts and the balance check to ``source``."""
+    expected = ("balance_before_ngn + (CASE WHEN transaction_type = 'CREDIT' THEN 1 ELSE -1 END)"
+                " * amount_ngn")
+    return f"""
   SELECT *,
     CAST("timestamp" AS DATE) AS transaction_date,
     CAST(year("timestamp") AS INTEGER) AS tx_year,
@@ -265,15 +268,24 @@ WITH _lf_parsed AS (
     CAST(hour("timestamp") AS INTEGER) AS tx_hour,
     CAST(isodow("timestamp") - 1 AS INTEGER) AS day_of_week,
     CASE WHEN isodow("timestamp") IN (6, 7) THEN 1 ELSE 0 END AS is_weekend,
-    CASE WHEN coalesce(
-      balance_after_ngn = balance_before_ngn
-        + (CASE WHEN transaction_type = 'CREDIT' THEN 1 ELSE -1 END) * amount_ngn
-      OR abs(balance_after_ngn - (balance_before_ngn
-        + (CASE WHEN transaction_type = 'CREDIT' THEN 1 ELSE -1 END) * amount_ngn))
-        <= 1.0 + 1e-9 * abs(balance_before_ngn
-        + (CASE WHEN transaction_type = 'CREDIT' THEN 1 ELSE -1 END) * amount_ngn),
-      false) THEN 1 ELSE 0 END AS balance_integrity_ok
-  FROM _lf_norm
+    CASE WHEN coalesce(balance_after_ngn = {expected}
+                       OR abs(balance_after_ngn - ({expected})) <= 1.0 + 1e-9 * abs({expected}),
+                       false) THEN 1 ELSE 0 END AS balance_integrity_ok
+  FROM {source}"""
+
+
+CLEAN_CTE = f"""
+WITH _lf_parsed AS ({sql_parse("raw_transactions")}
+), _lf_keyed AS (
+  SELECT * FROM _lf_parsed WHERE transaction_id IS NOT NULL AND "timestamp" IS NOT NULL
+), _lf_amount AS (
+  SELECT * FROM _lf_keyed
+  WHERE amount_ngn > 0 OR NOT EXISTS (SELECT 1 FROM _lf_keyed WHERE amount_ngn <= 0)
+), _lf_first AS (
+  SELECT * FROM _lf_amount
+  QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY _ingest_seq) = 1
+), _lf_norm AS ({sql_normalise("_lf_first")}
+), clean_transactions AS ({sql_derive("_lf_norm")}
 )
 """
 
