@@ -274,13 +274,16 @@ def sql_derive(source: str) -> str:
   FROM {source}"""
 
 
-CLEAN_CTE = f"""
-WITH _lf_parsed AS ({sql_parse("raw_transactions")}
+def clean_cte(amount_rule: str = "reference", source: str = "raw_transactions") -> str:
+    """DuckDB WITH clause defining ``clean_transactions`` from ``source``."""
+    amount = ("amount_ngn > 0 OR NOT EXISTS (SELECT 1 FROM _lf_keyed WHERE amount_ngn <= 0)"
+              if amount_rule == "reference" else "amount_ngn > 0")
+    return f"""
+WITH _lf_parsed AS ({sql_parse(source)}
 ), _lf_keyed AS (
   SELECT * FROM _lf_parsed WHERE transaction_id IS NOT NULL AND "timestamp" IS NOT NULL
 ), _lf_amount AS (
-  SELECT * FROM _lf_keyed
-  WHERE amount_ngn > 0 OR NOT EXISTS (SELECT 1 FROM _lf_keyed WHERE amount_ngn <= 0)
+  SELECT * FROM _lf_keyed WHERE {amount}
 ), _lf_first AS (
   SELECT * FROM _lf_amount
   QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY _ingest_seq) = 1
@@ -289,6 +292,9 @@ WITH _lf_parsed AS ({sql_parse("raw_transactions")}
 )
 """
 
+
+CLEAN_CTE = clean_cte()
+
 CLEAN_TRANSACTIONS_SQL = CLEAN_CTE + "SELECT * FROM clean_transactions"
 
 CLEANING_DROP_COUNTS_SQL = CLEAN_CTE + """
