@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerflow.functions.money import round_even
+from ledgerflow.functions.money import expected_balance, round_even
 from ledgerflow.operators.cleaning import CLEAN_CTE as _C
 
 AMOUNT = "amount_ngn"
@@ -344,6 +344,15 @@ def top_merchants_by_fraud_count(clean: DataFrame, k: int = 10) -> DataFrame:
                       "merchant_category_code", "fraud_rows", "rows")
 
 
+def balance_mismatch_rows(clean: DataFrame) -> DataFrame:
+    """Clean rows failing the balance check, with the expected balance and the gap."""
+    expected = expected_balance("transaction_type", "balance_before_ngn", AMOUNT)
+    return clean.filter(F.col("balance_integrity_ok") == 0).select(
+        "transaction_id", "account_id", "transaction_type", "status", "balance_before_ngn",
+        AMOUNT, "balance_after_ngn", expected.alias("expected_balance"),
+        (F.col("balance_after_ngn") - expected).alias("difference"))
+
+
 # DuckDB SQL stating what each report returns, over a view named raw_transactions.
 # Rounding half to even at k places is round_even(x * 10^k, 0) / 10^k.
 
@@ -550,3 +559,13 @@ SELECT * FROM (
          NULL, NULL, NULL, NULL, NULL
   FROM _merchants ORDER BY rows DESC, merchant_name LIMIT 10)
 """
+
+BALANCE_MISMATCH_ROWS_SQL = _C + """
+SELECT transaction_id, account_id, transaction_type, status, balance_before_ngn, amount_ngn,
+       balance_after_ngn,
+       balance_before_ngn + (CASE WHEN transaction_type = 'CREDIT' THEN 1 ELSE -1 END) * amount_ngn
+         AS expected_balance,
+       balance_after_ngn - (balance_before_ngn
+         + (CASE WHEN transaction_type = 'CREDIT' THEN 1 ELSE -1 END) * amount_ngn) AS difference
+FROM clean_transactions WHERE balance_integrity_ok = 0
+"""

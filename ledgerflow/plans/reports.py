@@ -94,3 +94,7 @@ def monthly_state_volume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_merchants_by_fraud_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.top_merchants_by_fraud_count(clean_table(spark, data_dir))
+
+
+def balance_mismatch_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.balance_mismatch_rows(clean_table(spark, data_dir))

@@ -32,6 +32,7 @@ CASES = [
     (P.monthly_state_volume, R.MONTHLY_STATE_VOLUME_SQL),
     (P.top_merchants_by_fraud_count, R.TOP_MERCHANTS_BY_FRAUD_COUNT_SQL),
     (P.transaction_reports, R.TRANSACTION_REPORTS_SQL),
+    (P.balance_mismatch_rows, R.BALANCE_MISMATCH_ROWS_SQL),
 ]
 
 
