@@ -60,8 +60,14 @@ def key_present() -> Column:
 
 
 def drop_null_keys(df: DataFrame, cols: tuple[str, ...] = (KEY, "timestamp")) -> DataFrame:
-    """Step 2: drop rows with a null id or a null parsed time."""
-    return df.dropna(subset=list(cols))
+    """Step 2: drop rows with a null id or a null parsed time.
+
+    Plain ``IS NOT NULL`` predicates, so the id check reaches the Parquet scan.
+    """
+    cond = F.col(cols[0]).isNotNull()
+    for c in cols[1:]:
+        cond = cond & F.col(c).isNotNull()
+    return df.filter(cond)
 
 
 def has_non_positive_amount(df: DataFrame, column: str = "amount_ngn") -> bool:

@@ -205,3 +205,31 @@ SELECT transaction_id, account_id, merchant_id, location_id, "timestamp", transa
        balance_integrity_ok = 1 AS balance_integrity_ok
 FROM fact_rows
 """
+
+
+def _extend_sql(registry: str, keys: tuple[str, str], id_col: str) -> str:
+    a, b = keys
+    return _C + f"""
+, _pairs AS (SELECT {a}, {b}, min(_ingest_seq) AS first_seq FROM clean_transactions GROUP BY 1, 2)
+, _new AS (
+  SELECT * FROM _pairs p WHERE NOT EXISTS (
+    SELECT 1 FROM {registry} r WHERE r.{a} IS NOT DISTINCT FROM p.{a} AND r.{b} IS NOT DISTINCT FROM p.{b}))
+SELECT CAST({id_col} AS INTEGER) AS {id_col}, {a}, {b}, false AS is_new FROM {registry}
+UNION ALL
+SELECT CAST((SELECT max({id_col}) FROM {registry}) + row_number() OVER (ORDER BY first_seq) AS INTEGER),
+       {a}, {b}, true FROM _new
+"""
+
+
+MERCHANT_DIM_UPSERT_SQL = _extend_sql("merchant_registry", MERCHANT_KEYS, "merchant_id")
+LOCATION_DIM_UPSERT_SQL = _extend_sql("location_registry", LOCATION_KEYS, "location_id")
+
+ACCOUNT_DIM_UPSERT_SQL = _C + """
+SELECT account_id, customer_id, account_status, opened_on, false AS is_new FROM account_registry
+UNION ALL
+SELECT account_id, arg_min_null(customer_id, _ingest_seq), 'ACTIVE', CAST(min("timestamp") AS DATE), true
+FROM clean_transactions c
+WHERE account_id IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM account_registry r WHERE r.account_id = c.account_id)
+GROUP BY account_id
+"""

@@ -22,6 +22,9 @@ CASES = [
     (P.fact_transactions, W.FACT_TRANSACTIONS_SQL),
     (P.warehouse_key_violations, V.WAREHOUSE_KEY_VIOLATIONS_SQL),
     (P.warehouse_orphans, V.WAREHOUSE_ORPHANS_SQL),
+    (P.merchant_dim_upsert, W.MERCHANT_DIM_UPSERT_SQL),
+    (P.location_dim_upsert, W.LOCATION_DIM_UPSERT_SQL),
+    (P.account_dim_upsert, W.ACCOUNT_DIM_UPSERT_SQL),
 ]
 
 
