@@ -135,13 +135,25 @@ def finish(df: DataFrame) -> DataFrame:
     return out.select(*base, *DERIVED_COLUMNS)
 
 
+def amount_rule_applies(raw: DataFrame, fmt: str | None = None) -> bool:
+    """Whether a row with a key, a parsed time and ``amount_ngn <= 0`` exists in ``raw``.
+
+    Tested on the raw amount column, where ``<= 0`` is false for NaN and null
+    just as after cleaning, so the predicate reaches the Parquet scan and row
+    groups holding only positive amounts are skipped.
+    """
+    candidates = raw.filter((F.col("amount_ngn") <= 0) & F.col(KEY).isNotNull())
+    return not candidates.filter(parsed_time(candidates, "timestamp", fmt).isNotNull()).isEmpty()
+
+
 def clean(raw: DataFrame, amount_rule: str = "reference", fmt: str | None = None) -> DataFrame:
     """Raw transactions to the clean table (all five steps).
 
     Cleaning is idempotent: clean rows cleaned again come back unchanged.
     """
     survivors = drop_null_keys(parse_rows(raw, fmt))
-    survivors = keep_positive(survivors, amount_rule=amount_rule)
+    applies = amount_rule_applies(raw, fmt) if amount_rule == "reference" else None
+    survivors = keep_positive(survivors, amount_rule=amount_rule, applies=applies)
     return finish(dedup_first(survivors))
 
 
@@ -202,7 +214,7 @@ def quarantine(raw: DataFrame, amount_rule: str = "reference", fmt: str | None =
     if amount_rule == "row":
         applies = True
     else:
-        applies = has_non_positive_amount(keyed)
+        applies = amount_rule_applies(raw, fmt)
     passes_amount = (F.col("amount_ngn") > 0) if applies else F.lit(True)
     kept = (keyed.filter(passes_amount).groupBy(KEY)
             .agg(F.min(SEQ).alias("_lf_kept")))

@@ -135,7 +135,6 @@ def delivery_latency(late: DataFrame) -> DataFrame:
 # DuckDB SQL stating what the late-feed queries return, over raw_transactions
 # and late_transactions.
 _UPSERT_COLS = ", ".join(f'"{c}"' for c in UPSERT_COLUMNS)
-_LATE_SOURCE = ", ".join(f'"{c}"' for c in LATE_SOURCE_COLUMNS)
 
 LATEST_LATE_VERSIONS_SQL = f"""
 WITH v AS (SELECT transaction_id, count(DISTINCT delivered_at) AS versions

@@ -103,6 +103,20 @@ def top_merchants_by_volume(clean: DataFrame, k: int = 10) -> DataFrame:
     return top.select(_position(*order).alias("position"), "merchant_name", "rows")
 
 
+def reports_by_name(clean: DataFrame, k: int = 10) -> dict[str, DataFrame]:
+    """The eight reports as separate DataFrames, keyed by report name."""
+    return {
+        "transaction_summary": transaction_summary(clean),
+        "mix_by_type": mix_by_type(clean),
+        "mix_by_status": mix_by_status(clean),
+        "mix_by_channel": mix_by_channel(clean),
+        "fraud_rate_by_channel": fraud_rate_by_channel(clean),
+        "top_states_by_fraud": top_states_by_fraud(clean, k),
+        "top_merchants_by_volume": top_merchants_by_volume(clean, k),
+        "balance_integrity_counts": balance_integrity_counts(clean),
+    }
+
+
 REPORT_NAMES = (
     "transaction_summary", "mix_by_type", "mix_by_status", "mix_by_channel",
     "fraud_rate_by_channel", "top_states_by_fraud", "top_merchants_by_volume",
@@ -110,12 +124,14 @@ REPORT_NAMES = (
 )
 
 
-def transaction_reports(clean: DataFrame, k: int = 10) -> DataFrame:
+def transaction_reports(clean: DataFrame, k: int = 10, checkpoint: bool = True) -> DataFrame:
     """The eight reports as one tagged table, from a single pass over ``clean``.
 
     One grouping-sets aggregation computes every group of every report in one
-    scan and one shuffle; the per-report ranking and rounding then run on the
-    small aggregated result.
+    scan and one shuffle. Its result (one row per category value) is
+    checkpointed, so the eight per-report branches that rank and round it
+    read it instead of each recomputing the aggregation; this needs the
+    session's checkpoint folder and runs the aggregation when called.
     """
     keys = {
         "transaction_type": F.col("transaction_type"),
@@ -137,6 +153,8 @@ def transaction_reports(clean: DataFrame, k: int = 10) -> DataFrame:
         F.min("timestamp").alias("first_ts"),
         F.max("timestamp").alias("last_ts"),
     )
+    if checkpoint:
+        agg = agg.checkpoint()
     n_keys = len(keys)
 
     def level(name: str) -> Column:
@@ -353,6 +371,40 @@ def balance_mismatch_rows(clean: DataFrame) -> DataFrame:
         (F.col("balance_after_ngn") - expected).alias("difference"))
 
 
+def merchant_risk_summary(clean: DataFrame) -> DataFrame:
+    """Per merchant (name, code): volume, value, fraud, and how many accounts and devices use it."""
+    night = (F.col("tx_hour") < 6) | (F.col("tx_hour") >= 22)
+    usable = F.col("device_id").isNotNull() & (F.col("device_id") != "UNKNOWN")
+    return clean.filter(F.col("merchant_name").isNotNull()).groupBy(
+        "merchant_name", "merchant_category_code").agg(
+        F.count(F.lit(1)).cast("bigint").alias("rows"),
+        amount_total().alias("amount_sum"),
+        F.count("fraud_flag").cast("bigint").alias("labelled_rows"),
+        fraud_count().cast("bigint").alias("fraud_rows"),
+        fraud_share().alias("fraud_rate"),
+        F.count_distinct("account_id").cast("bigint").alias("accounts"),
+        F.count_distinct(F.when(usable, F.col("device_id"))).cast("bigint").alias("devices"),
+        F.avg(night.cast("double")).alias("night_share"))
+
+
+def location_fraud_hotspots(clean: DataFrame, per_state: int = 3, min_labelled: int = 20) -> DataFrame:
+    """The LGAs with the highest fraud rate in each state, among LGAs with enough labelled rows.
+
+    Rows are first reduced to one per (state, LGA); the ranking window then
+    holds one row per LGA of a state, however busy the state is.
+    """
+    g = clean.groupBy("location_state", "location_lga").agg(
+        F.count(F.lit(1)).cast("bigint").alias("rows"),
+        F.count("fraud_flag").cast("bigint").alias("labelled_rows"),
+        fraud_count().cast("bigint").alias("fraud_rows"),
+        fraud_share().alias("fraud_rate")).filter(F.col("labelled_rows") >= min_labelled)
+    w = Window.partitionBy("location_state").orderBy(
+        F.col("fraud_rate").desc(), F.col("labelled_rows").desc(), F.col("location_lga").asc_nulls_last())
+    ranked = g.withColumn("rank", F.row_number().over(w).cast("int")).filter(F.col("rank") <= per_state)
+    return ranked.select("location_state", "rank", "location_lga", "rows", "labelled_rows",
+                         "fraud_rows", "fraud_rate")
+
+
 # DuckDB SQL stating what each report returns, over a view named raw_transactions.
 # Rounding half to even at k places is round_even(x * 10^k, 0) / 10^k.
 
@@ -569,3 +621,28 @@ SELECT transaction_id, account_id, transaction_type, status, balance_before_ngn,
          + (CASE WHEN transaction_type = 'CREDIT' THEN 1 ELSE -1 END) * amount_ngn) AS difference
 FROM clean_transactions WHERE balance_integrity_ok = 0
 """
+
+MERCHANT_RISK_SUMMARY_SQL = _C + """
+SELECT merchant_name, merchant_category_code, count(*) AS rows,
+       coalesce(sum(amount_ngn), 0) AS amount_sum, count(fraud_flag) AS labelled_rows,
+       count(*) FILTER (WHERE fraud_flag) AS fraud_rows, avg(CAST(fraud_flag AS INTEGER)) AS fraud_rate,
+       count(DISTINCT account_id) AS accounts,
+       count(DISTINCT device_id) FILTER (WHERE device_id <> 'UNKNOWN') AS devices,
+       avg(CASE WHEN tx_hour < 6 OR tx_hour >= 22 THEN 1.0 ELSE 0.0 END) AS night_share
+FROM clean_transactions WHERE merchant_name IS NOT NULL
+GROUP BY merchant_name, merchant_category_code
+"""
+
+LOCATION_FRAUD_HOTSPOTS_SQL = _C + """
+SELECT location_state, CAST(rank AS INTEGER) AS rank, location_lga, rows, labelled_rows, fraud_rows,
+       fraud_rate FROM (
+  SELECT *, row_number() OVER (PARTITION BY location_state
+                               ORDER BY fraud_rate DESC, labelled_rows DESC, location_lga NULLS LAST)
+              AS rank
+  FROM (SELECT location_state, location_lga, count(*) AS rows, count(fraud_flag) AS labelled_rows,
+               count(*) FILTER (WHERE fraud_flag) AS fraud_rows,
+               avg(CAST(fraud_flag AS INTEGER)) AS fraud_rate
+        FROM clean_transactions GROUP BY location_state, location_lga)
+  WHERE labelled_rows >= 20)
+WHERE rank <= 3
+"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerflow.operators import accounts as A
-from ledgerflow.plans.common import clean_table
+from ledgerflow.plans.common import clean_snapshot_table, clean_table
 from ledgerflow.sources.tables import read_table
 
 
@@ -14,11 +14,11 @@ def account_activity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_activity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return A.customer_activity_summary(clean_table(spark, data_dir))
+    return A.customer_activity_summary(clean_snapshot_table(spark, data_dir))
 
 
 def account_balance_chain_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    return A.account_balance_chain_breaks(clean_table(spark, data_dir))
+    return A.account_balance_chain_breaks(clean_snapshot_table(spark, data_dir))
 
 
 def daily_closing_balance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,7 +34,7 @@ def account_customer_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def account_customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    return A.account_customer_history(clean_table(spark, data_dir))
+    return A.account_customer_history(clean_snapshot_table(spark, data_dir))
 
 
 def dormant_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,10 +56,10 @@ def shared_device_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def new_device_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return A.new_device_transactions(clean_table(spark, data_dir))
+    return A.new_device_transactions(clean_snapshot_table(spark, data_dir))
 
 
 def device_account_rings(spark: SparkSession, data_dir: str) -> DataFrame:
     from ledgerflow.session import checkpoint_dir
     checkpoint_dir(spark)
-    return A.device_account_rings(clean_table(spark, data_dir))
+    return A.device_account_rings(clean_snapshot_table(spark, data_dir))

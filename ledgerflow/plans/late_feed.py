@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerflow.operators import late_feed as L
-from ledgerflow.plans.common import clean_table
+from ledgerflow.plans.common import clean_snapshot_table
 from ledgerflow.session import new_run_dir
 from ledgerflow.sources import snapshots as S
 from ledgerflow.sources.tables import read_late
@@ -27,11 +27,11 @@ def merge_late_feed(spark: SparkSession, current: DataFrame, late: DataFrame, ou
 
 def incremental_fact_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     out = f"{new_run_dir(spark, 'upsert')}/transactions_merged.parquet"
-    return merge_late_feed(spark, clean_table(spark, data_dir), read_late(spark, data_dir), out)
+    return merge_late_feed(spark, clean_snapshot_table(spark, data_dir), read_late(spark, data_dir), out)
 
 
 def corrections_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    return L.corrections_audit(clean_table(spark, data_dir), read_late(spark, data_dir))
+    return L.corrections_audit(clean_snapshot_table(spark, data_dir), read_late(spark, data_dir))
 
 
 def late_feed_delivery_latency(spark: SparkSession, data_dir: str) -> DataFrame:

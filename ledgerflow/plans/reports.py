@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerflow.operators import reports as R
 from ledgerflow.plans.common import clean_table
+from ledgerflow.session import checkpoint_dir
 
 
 def transaction_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,6 +42,7 @@ def balance_integrity_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def transaction_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    checkpoint_dir(spark)
     return R.transaction_reports(clean_table(spark, data_dir))
 
 
@@ -98,3 +100,11 @@ def top_merchants_by_fraud_count(spark: SparkSession, data_dir: str) -> DataFram
 
 def balance_mismatch_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.balance_mismatch_rows(clean_table(spark, data_dir))
+
+
+def merchant_risk_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.merchant_risk_summary(clean_table(spark, data_dir))
+
+
+def location_fraud_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.location_fraud_hotspots(clean_table(spark, data_dir))

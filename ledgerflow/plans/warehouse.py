@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.operators import validation as V
 from ledgerflow.operators import warehouse as W
-from ledgerflow.plans.common import clean_table
+from ledgerflow.plans.common import clean_snapshot_table, clean_table
 from ledgerflow.schema import WAREHOUSE_TABLES
 from ledgerflow.session import new_run_dir
 from ledgerflow.sources import snapshots as S
@@ -63,7 +63,7 @@ def load_warehouse_parquet(spark: SparkSession, clean: DataFrame, root: str) ->
 def load_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the warehouse built from the folder's raw split into a new Parquet folder."""
     root = new_run_dir(spark, "warehouse")
-    return load_warehouse_parquet(spark, clean_table(spark, data_dir), root)
+    return load_warehouse_parquet(spark, clean_snapshot_table(spark, data_dir), root)
 
 
 DERBY_DRIVER = "org.apache.derby.iapi.jdbc.AutoloadedDriver"
@@ -88,7 +88,7 @@ def load_warehouse_jdbc(spark: SparkSession, data_dir: str) -> DataFrame:
     declared widths are still enforced by the conformance check before loading.
     """
     counts = load_warehouse_jdbc_into(
-        spark, clean_table(spark, data_dir), in_process_database_url(),
+        spark, clean_snapshot_table(spark, data_dir), in_process_database_url(),
         {"driver": DERBY_DRIVER}, string_type="CLOB")
     return spark.createDataFrame(counts.collect(), counts.schema)
 
@@ -110,19 +110,20 @@ def dim_location(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fact_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return W.fact_transactions(clean_table(spark, data_dir))
+    return W.fact_transactions(clean_snapshot_table(spark, data_dir))
 
 
 def warehouse_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    return V.key_violations(W.build_tables(clean_table(spark, data_dir)).as_dict())
+    return V.key_violations(W.build_tables(clean_snapshot_table(spark, data_dir)).as_dict())
 
 
 def warehouse_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
-    return V.orphans(W.build_tables(clean_table(spark, data_dir)).as_dict())
+    return V.orphans(W.build_tables(clean_snapshot_table(spark, data_dir)).as_dict())
 
 
 def warehouse_conformance_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    return V.conformance_violations(W.build_tables(clean_table(spark, data_dir)).as_dict())
+    return V.conformance_violations(
+        W.build_tables(clean_snapshot_table(spark, data_dir)).as_dict())
 
 
 def reconcile(clean: DataFrame, fact: DataFrame) -> DataFrame:
@@ -151,7 +152,7 @@ def reconcile(clean: DataFrame, fact: DataFrame) -> DataFrame:
 def warehouse_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the warehouse into a new folder and compare its fact with the clean table."""
     root = new_run_dir(spark, "warehouse")
-    clean = clean_table(spark, data_dir)
+    clean = clean_snapshot_table(spark, data_dir)
     load_warehouse_parquet(spark, clean, root)
     return reconcile(clean, ParquetWarehouse(spark, root).read("fact_transactions"))
 

@@ -37,8 +37,9 @@ def build_session(app_name: str = "ledgerflow", master: str | None = None,
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    When the session has none (a local run or a test), a fresh local folder is
-    created and set, so later ``checkpoint()`` calls work too.
+    When a local-mode session has none (a local run or a test), a fresh local
+    folder is created and set, so later ``checkpoint()`` calls work too. On a
+    cluster the setting is required: executors must share the folder.
     """
     current = spark.sparkContext.getCheckpointDir()
     if current:
@@ -47,6 +48,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
     if configured:
         spark.sparkContext.setCheckpointDir(configured)
         return spark.sparkContext.getCheckpointDir() or configured
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder on shared storage")
     local = tempfile.mkdtemp(prefix="ledgerflow-ckpt-")
     spark.sparkContext.setCheckpointDir(local)
     return spark.sparkContext.getCheckpointDir() or local

@@ -33,6 +33,8 @@ CASES = [
     (P.top_merchants_by_fraud_count, R.TOP_MERCHANTS_BY_FRAUD_COUNT_SQL),
     (P.transaction_reports, R.TRANSACTION_REPORTS_SQL),
     (P.balance_mismatch_rows, R.BALANCE_MISMATCH_ROWS_SQL),
+    (P.merchant_risk_summary, R.MERCHANT_RISK_SUMMARY_SQL),
+    (P.location_fraud_hotspots, R.LOCATION_FRAUD_HOTSPOTS_SQL),
 ]
 
 
