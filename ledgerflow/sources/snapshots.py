@@ -7,6 +7,7 @@ a folder left by a stopped write counts as absent.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 FULL = "transactions_full"
 SAMPLE = "transactions_sample"
@@ -55,3 +56,24 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
     fs, hpath = _fs_and_path(spark, path)
     if fs.exists(hpath):
         fs.delete(hpath, True)
+
+
+def read_nanosecond_parquet(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
+    """Read Parquet whose ``columns`` hold nanosecond timestamps (as pandas may write them).
+
+    Spark stores microseconds and rejects nanosecond Parquet timestamps, so
+    they are read as 64-bit nanosecond counts and converted to
+    ``timestamp_ntz``, dropping the sub-microsecond digits.
+    """
+    key = "spark.sql.legacy.parquet.nanosAsLong"
+    before = spark.conf.get(key, "false")
+    spark.conf.set(key, "true")
+    try:
+        df = spark.read.parquet(path)
+        df = df.select(*[
+            (F.timestamp_micros(F.floor(F.col(c) / F.lit(1000))).cast("timestamp_ntz").alias(c)
+             if c in columns else F.col(c)) for c in df.columns])
+        df.count()
+        return df
+    finally:
+        spark.conf.set(key, before)

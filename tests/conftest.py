@@ -25,7 +25,8 @@ def data_dir(name: str) -> str:
 def spark():
     session = build_session(
         "ledgerflow-tests", master="local[4]",
-        conf={"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"})
+        conf={"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g",
+              "spark.sql.warehouse.dir": tempfile.mkdtemp(prefix="ledgerflow-test-catalog-")})
     session.sparkContext.setLogLevel("ERROR")
     if not session.sparkContext.getCheckpointDir():
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="ledgerflow-test-ckpt-"))
