@@ -19,7 +19,9 @@ times sends one row per input partition, not all of its copies, to one task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -157,6 +159,55 @@ def clean(raw: DataFrame, amount_rule: str = "reference", fmt: str | None = None
     return finish(dedup_first(survivors))
 
 
+def clean_observed(raw: DataFrame, amount_rule: str = "reference",
+                   fmt: str | None = None) -> tuple[DataFrame, Callable[[], dict[str, int]]]:
+    """:func:`clean` plus its row accounting, gathered while the result is written.
+
+    Spark ``Observation`` metrics count rows on the way through the plan, so
+    the drop counts cost no pass of their own. The returned function gives
+    the counts (as :func:`drop_counts` names them) once an action has run on
+    the returned DataFrame.
+    """
+    parsed = parse_rows(raw, fmt)
+    applies = amount_rule == "row" or (
+        amount_rule == "reference" and amount_rule_applies(raw, fmt))
+    keyed = key_present()
+    before = Observation("ledgerflow_clean_input")
+    parsed = parsed.observe(
+        before,
+        F.count(F.lit(1)).alias("raw_rows"),
+        F.count_if(F.col(KEY).isNull()).alias("null_ids"),
+        F.count_if(F.col("timestamp").isNull()).alias("null_times"),
+        F.count_if(keyed).alias("after_null_filter"),
+        F.count_if(keyed & (F.col("amount_ngn") <= 0)).alias("non_positive_amounts"),
+        F.count_if(keyed & (F.col("amount_ngn") > 0)).alias("positive"))
+    survivors = keep_positive(drop_null_keys(parsed), amount_rule=amount_rule, applies=applies)
+    after = Observation("ledgerflow_clean_output")
+    out = finish(dedup_first(survivors)).observe(after, F.count(F.lit(1)).alias("clean_rows"))
+    n_columns = len(raw.columns)
+
+    def counts() -> dict[str, int]:
+        b, a = before.get, after.get
+        after_amount = b["positive"] if applies else b["after_null_filter"]
+        return {
+            "raw_rows": b["raw_rows"], "raw_columns": n_columns,
+            "null_key_values": b["null_ids"] + b["null_times"],
+            "after_null_filter": b["after_null_filter"],
+            "non_positive_amounts": b["non_positive_amounts"],
+            "after_amount_filter": after_amount,
+            "duplicates": after_amount - a["clean_rows"],
+            "clean_rows": a["clean_rows"],
+        }
+
+    return out, counts
+
+
+DROP_COUNT_SCHEMA = (
+    "raw_rows bigint, raw_columns int, null_key_values bigint, after_null_filter bigint, "
+    "non_positive_amounts bigint, after_amount_filter bigint, duplicates bigint, clean_rows bigint"
+)
+
+
 def drop_counts(raw: DataFrame, amount_rule: str = "reference", fmt: str | None = None) -> DataFrame:
     """Row accounting of :func:`clean` in one row.
 

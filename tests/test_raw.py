@@ -115,3 +115,12 @@ def test_ingest_fails_before_writing_on_bad_schema(spark, small_dir, out_dir, tm
         I.ingest(spark, bad, out_dir)
     import os
     assert not os.path.exists(os.path.join(out_dir, "transactions_full.parquet"))
+
+
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+def test_observed_counts_equal_counting_pass(spark, request, which, out_dir):
+    d = request.getfixturevalue(which)
+    raw = read_raw(spark, d)
+    result = I.clean_snapshot(spark, raw, out_dir)
+    assert result.counts.collect() == C.drop_counts(raw).collect()
+    assert result.clean.count() == result.counts.first()["clean_rows"]
