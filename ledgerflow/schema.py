@@ -1,4 +1,4 @@
-"""Column contracts: required raw columns, clean columns and warehouse tables."""
+"""Column definitions: required raw columns, clean columns and warehouse tables."""
 
 from __future__ import annotations
 
