@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerflow.plans.common import clean_table
+from ledgerflow.plans.common import clean_snapshot_table
 from ledgerflow.session import new_run_dir
 from ledgerflow.sources.tables import read_late, read_raw
 from ledgerflow.streaming import clean_ingest, hourly, late_feed, velocity
@@ -60,8 +60,10 @@ def streaming_velocity_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def streaming_late_feed_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     run = new_run_dir(spark, "stream-late")
-    source, log = f"{run}/late_stream", f"{run}/change_log"
+    source, log, table = f"{run}/late_stream", f"{run}/change_log", f"{run}/table"
     stage_as_files(read_late(spark, data_dir), source, "delivered_at", CHUNKS)
     schema = spark.read.parquet(source).schema
-    late_feed.start_late_feed_upsert(spark, source, schema, log, f"{run}/ckpt_late").awaitTermination()
-    return late_feed.compact(spark, clean_table(spark, data_dir), log, f"{run}/transactions_merged")
+    base = clean_snapshot_table(spark, data_dir)
+    late_feed.start_late_feed_upsert(spark, source, schema, log, f"{run}/ckpt_late", base=base,
+                                     table=table, compact_every=3).awaitTermination()
+    return late_feed.compact(spark, base, log, f"{run}/transactions_merged", table)

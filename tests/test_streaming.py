@@ -55,3 +55,32 @@ def test_replayed_batch_is_idempotent(spark, small_dir, out_dir):
     writer(raw, 0)
     once = clean_ingest.read_sink(spark, sink)
     assert once.count() == once.select("transaction_id").distinct().count()
+
+
+def test_late_feed_versions_and_restart(spark, small_dir, out_dir):
+    from ledgerflow.plans.common import clean_table
+    from ledgerflow.sources.tables import read_late
+    from ledgerflow.streaming import late_feed as LF
+    late = read_late(spark, small_dir)
+    base = clean_table(spark, small_dir)
+    source, log, table, ckpt = (f"{out_dir}/{n}" for n in ("src", "log", "table", "ckpt"))
+    stage_as_files(late, source, "delivered_at", 6, first=0, last=3)
+    schema = spark.read.parquet(source).schema
+    LF.start_late_feed_upsert(spark, source, schema, log, ckpt, base=base, table=table,
+                              compact_every=2).awaitTermination()
+    assert LF.latest_version(spark, table) is not None
+    stage_as_files(late, source, "delivered_at", 6, first=4, last=5)
+    LF.start_late_feed_upsert(spark, source, schema, log, ckpt, base=base, table=table,
+                              compact_every=2).awaitTermination()
+    merged = LF.current_table(spark, base, log, table)
+    assert_matches_sql(merged, INCREMENTAL_FACT_UPSERT_SQL, small_dir)
+
+
+def test_table_without_changes_is_the_base(spark, small_dir, out_dir):
+    from ledgerflow.operators.late_feed import as_upsert_table
+    from ledgerflow.plans.common import clean_table
+    from ledgerflow.streaming import late_feed as LF
+    base = clean_table(spark, small_dir)
+    got = LF.current_table(spark, base, f"{out_dir}/no_log", f"{out_dir}/no_table")
+    assert got.exceptAll(as_upsert_table(base)).count() == 0
+    assert got.count() == base.count()
