@@ -34,3 +34,17 @@ def day_of_week(ts: Column | str) -> Column:
 def is_weekend(ts: Column | str) -> Column:
     """1 on Saturday and Sunday, else 0 (null for a null time)."""
     return F.weekday(ts).isin(5, 6).cast("int")
+
+
+_EPOCH = "1970-01-01 00:00:00"
+
+
+def epoch_micros(ts: Column | str) -> Column:
+    """Microseconds from 1970-01-01 00:00:00 to a ``timestamp_ntz`` value, ignoring time zones.
+
+    Differences of these numbers are wall-clock differences whatever the
+    session time zone (a cast to the zoned timestamp type would shift values
+    around daylight-saving changes).
+    """
+    ts = F.col(ts) if isinstance(ts, str) else ts
+    return F.timestamp_diff("MICROSECOND", F.lit(_EPOCH).cast("timestamp_ntz"), ts)

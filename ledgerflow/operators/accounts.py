@@ -15,6 +15,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerflow.functions.time import epoch_micros
 from ledgerflow.operators.cleaning import CLEAN_CTE as _C
 from ledgerflow.operators.ordered import previous_in_key, running_sum_in_key
 from ledgerflow.operators.warehouse import dim_account
@@ -24,7 +25,7 @@ ORDER = ["timestamp", SEQ]
 
 
 def event_hour() -> Column:
-    return F.date_trunc("hour", F.col("timestamp").cast("timestamp")).cast("timestamp_ntz")
+    return F.floor(epoch_micros("timestamp") / F.lit(3_600_000_000))
 
 
 def _order_key() -> Column:
@@ -149,7 +150,7 @@ def dormant_accounts(registry: DataFrame, clean: DataFrame,
     active = registry.filter(F.col("account_status") == "ACTIVE")
     joined = active.join(last, "account_id", "left")
     dormant = joined.filter(F.col("last_transaction").isNull()
-                            | (F.col("last_transaction") < F.lit(cutoff).cast("timestamp_ntz")))
+                            | (F.col("last_transaction") < F.lit(cutoff.isoformat(sep=" ")).cast("timestamp_ntz")))
     return dormant.select(
         "account_id", "customer_id", "last_transaction",
         F.datediff(F.lit(as_of.date()), F.to_date("last_transaction")).cast("int")
@@ -175,7 +176,7 @@ def velocity_bursts(clean: DataFrame, min_rows: int = 3, window_seconds: int = 6
     micros = window_seconds * 1_000_000
     rows = clean.filter(F.col("account_id").isNotNull()).select(
         "account_id", "transaction_id", "timestamp",
-        F.unix_micros(F.col("timestamp").cast("timestamp")).alias("_lf_us"))
+        epoch_micros("timestamp").alias("_lf_us"))
     rows = rows.withColumn("_lf_slot", F.floor(F.col("_lf_us") / F.lit(micros)))
     placed = rows.withColumn("_lf_shift", F.explode(F.array(F.lit(0), F.lit(1)))).withColumn(
         "_lf_slot", F.col("_lf_slot") + F.col("_lf_shift"))

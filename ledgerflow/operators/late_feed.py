@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerflow.functions.time import epoch_micros
 from ledgerflow.operators.cleaning import CLEAN_CTE as _C
 from ledgerflow.operators.cleaning import KEY, finish, parse_rows, parsed_time, sql_derive
 from ledgerflow.operators.cleaning import sql_normalise, sql_parse
@@ -121,8 +122,7 @@ def latest_reason(late: DataFrame) -> DataFrame:
 def delivery_latency(late: DataFrame) -> DataFrame:
     """Daily volume of the late feed and the delay from event time to delivery, in hours."""
     ts = parsed_time(late)
-    delay = (F.unix_micros(F.col("delivered_at").cast("timestamp"))
-             - F.unix_micros(ts.cast("timestamp"))) / F.lit(3.6e9)
+    delay = (epoch_micros("delivered_at") - epoch_micros(ts)) / F.lit(3.6e9)
     g = late.withColumn("_lf_delay", delay).groupBy(F.to_date("delivered_at").alias("delivery_date")).agg(
         F.count(F.lit(1)).cast("bigint").alias("records"),
         F.count_distinct(KEY).cast("bigint").alias("distinct_ids"),

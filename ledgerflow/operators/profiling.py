@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerflow.functions.text import clean_category, clean_code, is_blank
-from ledgerflow.functions.time import parse_timestamp
+from ledgerflow.functions.time import epoch_micros, parse_timestamp
 from ledgerflow.operators.cleaning import KEY, SEQ, parsed_time
 from ledgerflow.operators.cleaning import TIMESTAMP_SQL_PATTERN as _RE
 from ledgerflow.operators.cleaning import WHITESPACE_SQL as _W
@@ -138,8 +138,7 @@ def late_arrivals(raw: DataFrame, tolerance_seconds: int = 3600) -> DataFrame:
     timed = raw.select(SEQ, KEY, parsed_time(raw).alias("event_time"))
     with_max = running_max_before(timed.filter(F.col("event_time").isNotNull()), SEQ,
                                   "event_time", "max_seen_before")
-    lateness = (F.unix_micros(F.col("max_seen_before").cast("timestamp"))
-                - F.unix_micros(F.col("event_time").cast("timestamp"))) / F.lit(1e6)
+    lateness = (epoch_micros("max_seen_before") - epoch_micros("event_time")) / F.lit(1e6)
     return (with_max.withColumn("lateness_seconds", lateness)
             .filter(F.col("lateness_seconds") > tolerance_seconds)
             .select(F.col(SEQ).cast("bigint"), KEY, "event_time", "max_seen_before",

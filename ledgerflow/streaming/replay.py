@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerflow.functions.time import epoch_micros
+
 
 def ordered_chunks(df: DataFrame, order: str, chunks: int) -> DataFrame:
     """Add ``_lf_chunk``: equal-width ranges of ``order`` (a number or a timestamp)."""
     key = F.col(order)
     if df.schema[order].dataType.simpleString().startswith("timestamp"):
-        key = F.unix_micros(key.cast("timestamp"))
+        key = epoch_micros(key)
     keyed = df.withColumn("_lf_key", key)
     lo, hi = keyed.agg(F.min("_lf_key"), F.max("_lf_key")).first()
     if lo is None:

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from ledgerflow.functions.time import epoch_micros
 from ledgerflow.operators.cleaning import clean_cte
 from ledgerflow.streaming.clean_ingest import BATCH, batch_path, earlier_batches
 
@@ -23,7 +24,7 @@ _MICROS = WINDOW_SECONDS * 1_000_000
 
 
 def _with_slot(rows: DataFrame) -> DataFrame:
-    us = F.unix_micros(F.col("timestamp").cast("timestamp"))
+    us = epoch_micros("timestamp")
     return rows.withColumn("_lf_us", us).withColumn("_lf_slot", F.floor(F.col("_lf_us") / F.lit(_MICROS)))
 
 

@@ -97,3 +97,26 @@ def test_bursts_match_brute_force(frame):
             if n >= 3:
                 expected[t] = n
     assert got == expected
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark, frame):
+    pdf, _ = frame
+    # Made-up rows around a daylight-saving change in the session zone below.
+    shifted = pdf.assign(timestamp=pdf.timestamp - (pdf.timestamp.min() - pd.Timestamp("2024-03-10 01:00")))
+    schema = ("_ingest_seq bigint, account_id string, transaction_id string, timestamp timestamp_ntz, "
+              "customer_id string, balance_after_ngn double")
+    df = spark.createDataFrame(shifted, schema)
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        utc = {r["transaction_id"]: r["rows_in_window"] for r in velocity_bursts(df).collect()}
+        prev_utc = {r["transaction_id"]: r["prev_transaction_id"] for r in previous_in_key(
+            df.filter(F.col("account_id").isNotNull()), ["account_id"], ["timestamp", "_ingest_seq"],
+            ["transaction_id"], event_hour()).collect()}
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        local = {r["transaction_id"]: r["rows_in_window"] for r in velocity_bursts(df).collect()}
+        prev_local = {r["transaction_id"]: r["prev_transaction_id"] for r in previous_in_key(
+            df.filter(F.col("account_id").isNotNull()), ["account_id"], ["timestamp", "_ingest_seq"],
+            ["transaction_id"], event_hour()).collect()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert utc == local and prev_utc == prev_local
