@@ -31,6 +31,8 @@ def table_counts(target) -> DataFrame:
 def load_warehouse_into(spark: SparkSession, clean: DataFrame, target, stage_dir: str) -> DataFrame:
     """Validate and rebuild the warehouse from ``clean``; return the table counts.
 
+    The counts are read back from the target once, after the load.
+
     The five tables are staged once as Parquet (so the checks and the load
     read them without recomputing the joins), checked, converted to the
     warehouse types and only then written to ``target``, parents first.
@@ -51,8 +53,9 @@ def load_warehouse_into(spark: SparkSession, clean: DataFrame, target, stage_dir
             f"fact_transactions holds {loaded} rows after the load, expected {clean_rows}")
     S.remove_own_folder(spark, stage_dir)
     counts = table_counts(target)
-    log.info("warehouse loaded: %s", {r["tbl"]: r["cnt"] for r in counts.collect()})
-    return counts
+    rows = counts.collect()
+    log.info("warehouse loaded: %s", {r["tbl"]: r["cnt"] for r in rows})
+    return spark.createDataFrame(rows, counts.schema)
 
 
 def load_warehouse_parquet(spark: SparkSession, clean: DataFrame, root: str) -> DataFrame:
@@ -87,10 +90,9 @@ def load_warehouse_jdbc(spark: SparkSession, data_dir: str) -> DataFrame:
     not store in VARCHAR columns, so its string columns are declared CLOB; the
     declared widths are still enforced by the conformance check before loading.
     """
-    counts = load_warehouse_jdbc_into(
+    return load_warehouse_jdbc_into(
         spark, clean_snapshot_table(spark, data_dir), in_process_database_url(),
         {"driver": DERBY_DRIVER}, string_type="CLOB")
-    return spark.createDataFrame(counts.collect(), counts.schema)
 
 
 def dim_customer(spark: SparkSession, data_dir: str) -> DataFrame:
