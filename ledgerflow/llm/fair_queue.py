@@ -75,7 +75,7 @@ def fair_queue(docs: DataFrame, size: Column, weights: tuple[int, ...] = WEIGHTS
     sizes = saved(docs.select("doc_id", "source", size.cast("long").alias("size")), "mix-sizes")
     targets = source_targets(sizes, weights, max_repeats)
     rows, budget = sizes.agg(F.count(F.lit(1)), F.coalesce(F.sum("size"), F.lit(0))).first()
-    slices = max(1, math.ceil(rows / SLICE_ROWS)) * 8
+    slices = 64 + math.ceil(rows / SLICE_ROWS)
     draw = F.xxhash64(F.lit(seed), F.col("doc_id"))
     dealt = sizes.withColumns({"draw": draw, "slice": F.pmod(F.shiftright(draw, 20), F.lit(slices))})
     key = [F.col("source"), F.col("slice")]
