@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.functions.time import epoch_micros
 from ledgerflow.operators.cleaning import CLEAN_CTE as _C
+from ledgerflow.operators.components import connected_components
 from ledgerflow.operators.ordered import previous_in_key, running_sum_in_key
 from ledgerflow.operators.warehouse import dim_account
 
@@ -213,37 +214,20 @@ def new_device_transactions(clean: DataFrame) -> DataFrame:
                          F.col("_lf_row.fraud_flag").alias("fraud_flag"))
 
 
-def device_account_rings(clean: DataFrame, max_rounds: int = 100) -> DataFrame:
+def device_account_rings(clean: DataFrame) -> DataFrame:
     """Connected components of accounts linked through shared usable devices.
 
-    Labels start as each account's own id and repeatedly take the smallest
-    label reachable through a shared device, until no label changes; each
-    round is one pair of aggregations and joins, and its result is
-    checkpointed so the plan does not grow with the rounds.
+    Every account of a shared device is linked to the device's smallest
+    account, so a device used by many accounts adds one link for each.
     """
-    edges = clean.filter(usable_device() & F.col("account_id").isNotNull()).select(
+    uses = clean.filter(usable_device() & F.col("account_id").isNotNull()).select(
         "account_id", "device_id").distinct()
-    shared = edges.groupBy("device_id").agg(F.count(F.lit(1)).alias("_n")).filter("_n >= 2")
-    edges = edges.join(shared.select("device_id"), "device_id").checkpoint()
-    labels = edges.select("account_id").distinct().withColumn("label", F.col("account_id"))
-    labels = labels.checkpoint()
-    for _ in range(max_rounds):
-        device_label = edges.join(labels, "account_id").groupBy("device_id").agg(
-            F.min("label").alias("dlabel"))
-        proposed = edges.join(device_label, "device_id").groupBy("account_id").agg(
-            F.min("dlabel").alias("proposed"))
-        updated = labels.join(proposed, "account_id", "left").select(
-            "account_id", F.least("label", F.coalesce("proposed", "label")).alias("label"),
-            (F.col("proposed") < F.col("label")).alias("_changed")).checkpoint()
-        changed = updated.filter("_changed").limit(1).count()
-        labels = updated.drop("_changed")
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"rings did not converge in {max_rounds} rounds")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).cast("bigint").alias("ring_size"))
-    return labels.join(sizes, "label").select(
-        "account_id", F.col("label").alias("ring_id"), "ring_size")
+    shared = uses.groupBy("device_id").agg(
+        F.min("account_id").alias("first_account"), F.count(F.lit(1)).alias("_n")).filter("_n >= 2")
+    rings = connected_components(uses.join(shared, "device_id").select("account_id", "first_account"))
+    sizes = rings.groupBy("component").agg(F.count(F.lit(1)).alias("ring_size"))
+    return rings.join(sizes, "component").select(
+        F.col("node").alias("account_id"), F.col("component").alias("ring_id"), "ring_size")
 
 
 # DuckDB SQL stating what the account queries return, over raw_transactions
