@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from ledgerflow.llm.work import documents
+from ledgerflow.llm.work import documents, rows_where
 from ledgerflow.sources.tables import read_table
 
 LEAST_SCORE = 0.5
@@ -163,6 +163,15 @@ class Index:
         return found
 
 
+def indexes(items: DataFrame) -> Iterator[Index]:
+    """Indexes of at most about ``SHARD_ITEMS`` items that together hold all of ``items``."""
+    usable = items.where("text is not null and trim(text) <> ''").select("item_id", "text")
+    shards = max(1, ceil(usable.count() / SHARD_ITEMS))
+    for shard in range(shards):
+        own = usable.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(shards)) == shard)
+        yield Index([tuple(r) for r in own.orderBy("item_id", "text").collect()])
+
+
 def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     """Pairs of a document and a benchmark item that it contains.
 
@@ -177,17 +186,12 @@ def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     An index takes at most ``SHARD_ITEMS`` items to the executors. A larger
     benchmark is dealt into that many more indexes, each run over all texts.
     """
-    usable = items.where("text is not null and trim(text) <> ''").select("item_id", "text")
-    shards = max(1, ceil(usable.count() / SHARD_ITEMS))
     types = {"doc_id": docs.schema["doc_id"].dataType, "item_id": items.schema["item_id"].dataType}
     fields = ", ".join(f"{n} {t.simpleString()}" for n, t in types.items())
     schema = StructType.fromDDL(
         fields + ", score double, question_overlap double, answer_overlap double")
 
-    def leaks_of(shard: int) -> DataFrame:
-        own = usable.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(shards)) == shard)
-        index = Index([tuple(r) for r in own.orderBy("item_id", "text").collect()])
-
+    def leaks_of(index: Index) -> DataFrame:
         def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 rows = [(k, index.ids[item], *scores)
@@ -202,7 +206,16 @@ def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
         return docs.select("doc_id", "text").mapInArrow(search, schema)
 
     item_type = to_arrow_type(types["item_id"])
-    return reduce(DataFrame.union, map(leaks_of, range(shards)))
+    return reduce(DataFrame.union, map(leaks_of, indexes(items)))
+
+
+def clean_rows(docs: DataFrame, items: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that contain no benchmark item, all columns unchanged."""
+    def without(docs: DataFrame, index: Index) -> DataFrame:
+        return rows_where(docs, lambda batch: [
+            not index.leaks(t) for t in batch.column("text").to_pylist()])
+
+    return reduce(without, indexes(items), docs)
 
 
 def find_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,10 +13,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.work import documents, remainder, saved, with_computed
+from ledgerflow.llm.work import documents, remainder, rows_where, saved, with_computed
 from ledgerflow.sources.tables import read_table
 
 SHRINKAGE = 0.1
@@ -120,6 +120,17 @@ def score(described: DataFrame, model: Discriminant | None) -> DataFrame:
     return with_computed(described, ["doc_id"], "score double", apply)
 
 
+def held_out() -> Column:
+    """Rows that are kept out of the lessons, for measuring how well the model does."""
+    return remainder("doc_id", 3) == 1
+
+
+def learned(described: DataFrame, labels: DataFrame) -> Discriminant | None:
+    """A model fitted to all labelled rows whose crc32(doc_id) modulo 3 is not 1."""
+    taught = described.where(~held_out()).join(labels.select("doc_id", "quality"), "doc_id")
+    return fit(taught)
+
+
 def classify(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Score every row of ``docs`` (``doc_id``, ``text``) with a model fitted to ``labels``.
 
@@ -129,13 +140,22 @@ def classify(docs: DataFrame, labels: DataFrame) -> DataFrame:
     are scored like any other; a null label teaches nothing.
     """
     described = saved(with_statistics(docs), "text-statistics")
-    held_out = remainder("doc_id", 3) == 1
-    taught = described.where(~held_out).join(labels.select("doc_id", "quality"), "doc_id")
-    scored = score(described, fit(taught))
-    return scored.select("doc_id", held_out.alias("held_out"), "score",
+    scored = score(described, learned(described, labels))
+    return scored.select("doc_id", held_out().alias("held_out"), "score",
                          (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 
+def good_rows(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The rows of ``docs`` with a score of at least 0.5, all columns unchanged."""
+    model = learned(with_statistics(docs), labels)
+
+    def good(batch: pa.RecordBatch) -> np.ndarray:
+        x = np.array([statistics(t) for t in batch.column("text").to_pylist()])
+        return model.score(x.reshape(-1, len(FEATURES))) >= 0.5
+
+    return rows_where(docs, good) if model else docs
+
+
 def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality score of every document, learned from the labelled ones."""
     return classify(documents(spark, data_dir), read_table(spark, data_dir, "labels"))

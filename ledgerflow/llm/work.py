@@ -64,3 +64,12 @@ def with_computed(df: DataFrame, keep: list[str], fields: str,
             yield pa.RecordBatch.from_arrays([*map(batch.column, keep), *made], schema.names)
 
     return df.mapInArrow(run, schema)
+
+
+def rows_where(df: DataFrame, keep: Callable[[pa.RecordBatch], Sequence[bool]]) -> DataFrame:
+    """The rows of ``df`` for which ``keep`` is true; it takes an Arrow batch of ``df``."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(keep(batch), pa.bool_()))
+
+    return df.mapInArrow(run, df.schema)
