@@ -26,6 +26,8 @@ from ledgerflow.sources.tables import read_table
 LEAST_IMPORTANCE = 0.3
 PRESENTATION_SHARE = 0.1
 LEAST_PAGES = 4
+# Pages of a host are dealt over so many join keys, so that no task gets them all.
+HOST_PARTS = 64
 
 # Elements that never belong to an article, and words of class, id or role that
 # mark an element as something else than the article.
@@ -195,7 +197,10 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     the empty text. Pages with a null URL count as one host.
     """
     sited = pages.select("page_id", "url", "html", host_of("url").alias("host"))
-    marked = sited.join(frame_nodes(sited.select("host", "html")), "host", "left")
+    frames = frame_nodes(sited.select("host", "html")).withColumn(
+        "part", F.explode(F.sequence(F.lit(0), F.lit(HOST_PARTS - 1))))
+    parted = sited.withColumn("part", F.pmod(F.xxhash64("page_id"), F.lit(HOST_PARTS)).cast("int"))
+    marked = parted.join(frames, ["host", "part"], "left")
 
     def extract(batch: pa.RecordBatch) -> list[list]:
         texts = [Page(html).main_text(frozenset(cut or ())) for html, cut in zip(
