@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 from ledgerflow.llm.work import documents, with_computed
 
 KINDS = ("email", "ip", "card", "phone")
-SAMPLE_TEXTS = 1500
+SAMPLE_TEXTS = 15_000
+LESSONS = 2500
 LONGEST = 20
 EPOCHS = 12
 
@@ -213,9 +214,14 @@ def lesson(pieces: list[str], labelled: list[Span]) -> dict[tuple[int, int], int
 
 
 def train(texts: list[str], seed: int = 3) -> Field:
-    """Fit the weights to the rules' finds by stochastic gradient steps."""
+    """Fit the weights to the rules' finds by stochastic gradient steps.
+
+    ``LESSONS`` stretches of text are enough; those of later texts are not used.
+    """
     model, lessons = Field(np.zeros((WIDTH, len(KINDS)))), []
     for text in texts:
+        if len(lessons) >= LESSONS:
+            break
         found = rule_spans(text)
         for offset, pieces in stretches(text):
             end = offset + sum(map(len, pieces))
@@ -247,10 +253,14 @@ def all_spans(text: str, model: Field, ruled: list[Span]) -> list[Span]:
 
 
 def learned(docs: DataFrame, texts: int = SAMPLE_TEXTS) -> Field:
-    """A model fitted to the ``texts`` documents with digits or @ signs that a hash puts first."""
-    sample = docs.select("doc_id", "text").where(F.col("text").rlike("[0-9@]")).orderBy(
-        F.xxhash64("doc_id"), "doc_id").limit(texts)
-    return train([r["text"] for r in sample.collect()])
+    """A model fitted to a sample of about ``texts`` documents, drawn by a hash of their id.
+
+    Only those with digits or @ signs have anything to teach and reach the driver.
+    """
+    share = texts / max(texts, docs.count())
+    drawn = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < int(share * (1 << 30))
+    sample = docs.where(drawn & F.col("text").rlike("[0-9@]")).select("doc_id", "text")
+    return train([r["text"] for r in sorted(sample.collect(), key=str)])
 
 
 def _listed(spans: list[Span]) -> str:
