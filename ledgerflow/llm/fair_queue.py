@@ -138,7 +138,8 @@ def mixed(docs: DataFrame, size: Column, **options) -> DataFrame:
         F.explode(F.sequence(F.lit(0), F.col("plays") - 1)).alias("_play"))
     at = F.col("finish") + F.col("_play") * F.col("period")
     rows = queue.select("_id", at.alias("_at"))
-    return docs.join(rows, docs["doc_id"] == rows["_id"]).orderBy("_at", "_id").select(
+    return docs.join(rows, docs["doc_id"] == rows["_id"]).orderBy(
+        rows["_at"], rows["_id"]).select(
         *[docs[c] for c in docs.columns])
 
 

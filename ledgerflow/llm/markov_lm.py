@@ -198,12 +198,14 @@ class States:
                 n = int(np.searchsorted(-left, -t, side="left"))
                 b = a[:n] if opening and not t else (a[:n].reshape(-1, k) @ self.change).reshape(n, -1, k)
                 b = b * self.emit[classes[at[:n] + t]][:, None, :]
-                if t % 8 == 7 or t == left[0] - 1 or n < len(lot):
+                if t % 8 == 7:
                     norm = b.sum(axis=(1, 2))
                     b /= norm[:, None, None]
                     scales[lot[:n]] += np.log10(norm)
                 a[:n] = b
-            out[lot] = a
+            norm = a.sum(axis=(1, 2))
+            out[lot] = a / norm[:, None, None]
+            scales[lot] += np.log10(norm)
         return out, scales
 
     def expected(self, classes: np.ndarray, begin: np.ndarray, length: np.ndarray,

@@ -64,13 +64,12 @@ class Element:
 @dataclass
 class Block:
     text: str
-    frame: bool
     article: bool
     paths: tuple[int, ...]
 
 
 class Page(HTMLParser):
-    """The text blocks of one page, with the style nodes they lie under."""
+    """The text blocks of one page outside of frames, with the style nodes they lie under."""
 
     def __init__(self, html: str | None):
         super().__init__(convert_charrefs=True)
@@ -86,8 +85,8 @@ class Page(HTMLParser):
     def end_block(self) -> None:
         if self.parts:
             if text := " ".join("".join(self.parts).split()):
-                at = self.open[-1]
-                self.blocks.append(Block(text, at.frame, at.article, (*at.parents, at.path)))
+                at = next(e for e in reversed(self.open) if not e.frame)
+                self.blocks.append(Block(text, at.article, (*at.parents, at.path)))
             self.parts.clear()
 
     def close_down_to(self, depth: int) -> None:
@@ -130,7 +129,8 @@ class Page(HTMLParser):
                 break
 
     def handle_data(self, data: str) -> None:
-        self.parts.append(data)
+        if not self.open[-1].frame:
+            self.parts.append(data)
 
     def features(self) -> Iterator[tuple[int, bool, int]]:
         """What the page shows at each style node outside of its article, each thing once.
@@ -139,18 +139,16 @@ class Page(HTMLParser):
         node, or of the tags of an element's children.
         """
         seen = {(p, True, xxhash.xxh64_intdigest(b.text) >> 1)
-                for b in self.blocks if not (b.frame or b.article) for p in b.paths if p}
+                for b in self.blocks if not b.article for p in b.paths if p}
         seen |= {(e.path, False, xxhash.xxh64_intdigest(" ".join(dict.fromkeys(e.children))) >> 1)
                  for e in self.elements if not (e.frame or e.article)}
         return iter(seen)
 
     def main_text(self, cut: frozenset[int]) -> str:
         """Blocks of the article, or of all that is left where the page marks no article."""
-        kept = [b for b in self.blocks if not b.frame]
-        if any(b.article for b in kept):
-            kept = [b for b in kept if b.article]
-        else:
-            kept = [b for b in kept if cut.isdisjoint(b.paths)]
+        kept = [b for b in self.blocks if b.article]
+        if not kept:
+            kept = [b for b in self.blocks if cut.isdisjoint(b.paths)]
         return "\n".join(b.text for b in kept)
 
 
