@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from ledgerflow.functions.time import epoch_micros
 from ledgerflow.operators.cleaning import CLEAN_CTE as _C
 from ledgerflow.operators.components import connected_components
-from ledgerflow.operators.ordered import previous_in_key, running_sum_in_key
+from ledgerflow.operators.ordered import join_same, previous_in_key, running_sum_in_key
 from ledgerflow.operators.warehouse import dim_account
 
 SEQ = "_ingest_seq"
@@ -75,8 +75,11 @@ def customer_activity_summary(clean: DataFrame) -> DataFrame:
 
 
 def account_balance_chain_breaks(clean: DataFrame, tolerance: float = 0.01) -> DataFrame:
-    """Successful rows whose opening balance does not continue the previous closing balance."""
-    ok = clean.filter((F.col("status") == "SUCCESS") & F.col("account_id").isNotNull()).select(
+    """Successful rows whose opening balance does not continue the previous closing balance.
+
+    Rows without an account form one chain.
+    """
+    ok = clean.filter(F.col("status") == "SUCCESS").select(
         "account_id", "transaction_id", "timestamp", SEQ, "balance_before_ngn", "balance_after_ngn")
     linked = previous_in_key(ok, ["account_id"], ORDER, ["transaction_id", "balance_after_ngn"],
                              event_hour())
@@ -123,9 +126,11 @@ def account_customer_conflicts(clean: DataFrame) -> DataFrame:
 
 
 def account_customer_history(clean: DataFrame) -> DataFrame:
-    """Versions of the customer named on each account's rows, with validity intervals."""
-    rows = clean.filter(F.col("account_id").isNotNull()).select(
-        "account_id", "customer_id", "timestamp", SEQ)
+    """Versions of the customer named on each account's rows, with validity intervals.
+
+    Rows without an account have a history of their own.
+    """
+    rows = clean.select("account_id", "customer_id", "timestamp", SEQ)
     linked = previous_in_key(rows, ["account_id"], ORDER, ["customer_id"], event_hour())
     change = (~F.col("prev_exists") | ~F.col("customer_id").eqNullSafe(F.col("prev_customer_id")))
     flagged = linked.withColumn("_lf_change", change.cast("int"))
@@ -138,7 +143,7 @@ def account_customer_history(clean: DataFrame) -> DataFrame:
     nxt = versions.select("account_id", (F.col("version") - 1).alias("version"),
                           F.col("valid_from").alias("valid_to"))
     latest = versions.groupBy("account_id").agg(F.max("version").alias("_lf_last"))
-    out = versions.join(nxt, ["account_id", "version"], "left").join(latest, "account_id")
+    out = join_same(join_same(versions, nxt, ["account_id", "version"], "left"), latest, ["account_id"])
     return out.select("account_id", F.col("version").cast("int"), "customer_id", "valid_from",
                       "valid_to", "rows", (F.col("version") == F.col("_lf_last")).alias("is_current"))
 
@@ -260,7 +265,7 @@ ACCOUNT_BALANCE_CHAIN_BREAKS_SQL = _C + """
          lag(transaction_id) OVER w AS prev_transaction_id,
          lag(balance_after_ngn) OVER w AS prev_balance_after,
          row_number() OVER w AS rn
-  FROM clean_transactions WHERE status = 'SUCCESS' AND account_id IS NOT NULL
+  FROM clean_transactions WHERE status = 'SUCCESS'
   WINDOW w AS (PARTITION BY account_id ORDER BY "timestamp", _ingest_seq)
 )
 SELECT account_id, transaction_id, prev_transaction_id, prev_balance_after, balance_before_ngn,
@@ -318,7 +323,7 @@ ACCOUNT_CUSTOMER_HISTORY_SQL = _C + """
          CASE WHEN row_number() OVER w = 1
                    OR customer_id IS DISTINCT FROM lag(customer_id) OVER w THEN 1 ELSE 0 END AS chg,
          "timestamp" AS ts, _ingest_seq
-  FROM clean_transactions WHERE account_id IS NOT NULL
+  FROM clean_transactions
   WINDOW w AS (PARTITION BY account_id ORDER BY "timestamp", _ingest_seq)
 ), v AS (
   SELECT *, sum(chg) OVER (PARTITION BY account_id ORDER BY "timestamp", _ingest_seq

@@ -1,7 +1,7 @@
 """Approximate reports: distinct counts, quantiles and heavy hitters.
 
 Sketches merge map-side, so each group costs a fixed-size state whatever its
-row count: HyperLogLog++ for distinct accounts and Greenwald-Khanna summaries
+row count: HyperLogLog for distinct accounts and Greenwald-Khanna summaries
 for quantiles.
 """
 
@@ -11,24 +11,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def approx_distinct_accounts_daily(clean: DataFrame, rsd: float = 0.01,
-                                   exact_below: int = 2000) -> DataFrame:
-    """Estimated distinct non-null accounts per date.
-
-    A HyperLogLog++ sketch per date (relative standard deviation ``rsd``)
-    serves large dates. Spark's sketch has no sparse mode, so on a date with a
-    handful of accounts a register collision is a large relative error; dates
-    whose estimate is below ``exact_below`` are therefore counted exactly,
-    which costs no more than a pass over those dates' rows.
-    """
-    estimates = clean.groupBy("transaction_date").agg(
-        F.approx_count_distinct("account_id", rsd).alias("_lf_est"))
-    small = estimates.filter(F.col("_lf_est") < exact_below).select("transaction_date")
-    exact = (clean.join(small, "transaction_date", "left_semi").groupBy("transaction_date")
-             .agg(F.count_distinct("account_id").alias("_lf_exact")))
-    joined = estimates.join(exact, "transaction_date", "left")
-    return joined.select("transaction_date", F.coalesce("_lf_exact", "_lf_est").cast("bigint")
-                         .alias("approx_accounts"))
+def approx_distinct_accounts_daily(clean: DataFrame, precision: int = 14) -> DataFrame:
+    """Estimated distinct non-null accounts per date, from one sketch of 2**precision cells each."""
+    sketch = F.hll_sketch_agg("account_id", precision)
+    return clean.groupBy("transaction_date").agg(
+        F.coalesce(F.hll_sketch_estimate(sketch), F.lit(0)).cast("bigint").alias("approx_accounts"))
 
 
 def approx_amount_quantiles_by_channel(clean: DataFrame, accuracy: int = 10_000) -> DataFrame:

@@ -5,8 +5,8 @@ single task. These helpers cut the sequence range into buckets instead: a
 bucket holds at most ``width`` distinct sequence values, so with a unique
 sequence its size is bounded whatever the data. A per-bucket summary (one row
 per bucket) carries what earlier buckets contribute, and it is joined back by
-bucket number. The summary is small by construction (``rows / width`` rows),
-so broadcasting it is safe.
+bucket number; Spark picks the join by the summary's size, which a sparse
+sequence can make as large as the table.
 """
 
 from __future__ import annotations
@@ -46,7 +46,7 @@ def running_max_before(df: DataFrame, seq: str, value: str, out: str,
             Window.orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)).alias("_lf_prev"))
     within = F.max(value).over(
         Window.partitionBy(BUCKET).orderBy(seq).rowsBetween(Window.unboundedPreceding, -1))
-    joined = bucketed.join(F.broadcast(prefix), BUCKET, "left")
+    joined = bucketed.join(prefix, BUCKET, "left")
     return joined.withColumn(out, F.greatest(within, F.col("_lf_prev"))).drop(BUCKET, "_lf_prev")
 
 
@@ -67,11 +67,18 @@ def dense_ids(df: DataFrame, order: str, id_col: str, start: int | Column = 1,
             F.lit(0)).alias("_lf_offset"))
     local = F.row_number().over(Window.partitionBy(BUCKET).orderBy(order))
     base = start if isinstance(start, Column) else F.lit(start)
-    joined = bucketed.join(F.broadcast(offsets), BUCKET, "left")
+    joined = bucketed.join(offsets, BUCKET, "left")
     return joined.withColumn(
         id_col, (base + F.col("_lf_offset") + local - 1).cast("int")).drop(BUCKET, "_lf_offset")
 
 
+def join_same(left: DataFrame, right: DataFrame, on: list[str], how: str = "inner") -> DataFrame:
+    """Join on equal values of ``on``, where null equals null; the columns of ``on`` stay once."""
+    renamed = right.withColumnsRenamed({c: f"_lf_r_{c}" for c in on})
+    same = [F.col(c).eqNullSafe(F.col(f"_lf_r_{c}")) for c in on]
+    return left.join(renamed, same, how).drop(*[f"_lf_r_{c}" for c in on])
+
+
 def _slice_summary_prev(summary: DataFrame, key: list[str], slice_col: str, value: str,
                         out: str) -> DataFrame:
     w = Window.partitionBy(*key).orderBy(slice_col)
@@ -86,7 +93,7 @@ def previous_in_key(df: DataFrame, key: list[str], order: list[str], carry: list
     non-decreasing in that order (for example the event hour). Work happens
     per (key, slice), so one very busy key is spread over many tasks; a
     summary with one row per (key, slice) carries each slice's last row to
-    the next slice. ``prefix + "exists"`` tells a first row from a previous
+    the next slice. Null keys form a key of their own. ``prefix + "exists"`` tells a first row from a previous
     row whose carried values are null.
     """
     sliced = df.withColumn("_lf_slice", slice_expr)
@@ -98,7 +105,7 @@ def previous_in_key(df: DataFrame, key: list[str], order: list[str], carry: list
     last = sliced.groupBy(*part).agg(
         F.max_by(payload, F.struct(*[F.col(c) for c in order])).alias("_lf_last"))
     carried = _slice_summary_prev(last, key, "_lf_slice", "_lf_last", "_lf_prev_slice")
-    joined = marked.join(carried, part, "left")
+    joined = join_same(marked, carried, part, "left")
     prev = F.when(F.col("_lf_rn") == 1, F.col("_lf_prev_slice")).otherwise(F.col("_lf_prev_in"))
     joined = joined.withColumn("_lf_prev", prev)
     out = joined.withColumns({prefix + c: F.col(f"_lf_prev.{c}") for c in carry})
@@ -121,6 +128,6 @@ def running_sum_in_key(df: DataFrame, key: list[str], order: list[str], value: s
     before = totals.withColumn("_lf_before", F.coalesce(F.sum("_lf_total").over(
         Window.partitionBy(*key).orderBy("_lf_slice").rowsBetween(Window.unboundedPreceding, -1)),
         F.lit(0))).drop("_lf_total")
-    joined = within.join(before, part, "left")
+    joined = join_same(within, before, part, "left")
     return joined.withColumn(out, F.col("_lf_before") + F.col("_lf_within")).drop(
         "_lf_slice", "_lf_within", "_lf_before")

@@ -112,7 +112,9 @@ def raw_column_profile(raw: DataFrame) -> DataFrame:
         F.coalesce(F.sum(F.when(F.col("blank"), F.col("n"))), F.lit(0)).cast("bigint").alias("blanks"),
         F.coalesce(F.sum(F.when(F.col("nan"), F.col("n"))), F.lit(0)).cast("bigint").alias("nans"),
         F.count("value").cast("bigint").alias("distinct_values"))
-    return profile
+    counted = [c for c in profile.columns if c != "column_name"]
+    columns = raw.sparkSession.createDataFrame([(c,) for c in raw.columns], "column_name string")
+    return columns.join(profile, "column_name", "left").fillna(0, counted)
 
 
 def duplicate_transaction_ids(raw: DataFrame) -> DataFrame:

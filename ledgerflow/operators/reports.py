@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.money import expected_balance, round_even
+from ledgerflow.functions.time import epoch_micros
 from ledgerflow.operators.cleaning import CLEAN_CTE as _C
 
 AMOUNT = "amount_ngn"
@@ -405,6 +406,46 @@ def location_fraud_hotspots(clean: DataFrame, per_state: int = 3, min_labelled:
                          "fraud_rows", "fraud_rate")
 
 
+def merchant_fraud_velocity(clean: DataFrame, hours: int = 24) -> DataFrame:
+    """Fraud per merchant and clock hour, with the rate over the last ``hours`` hours.
+
+    Rows are first reduced to one per merchant and hour, so the running sums
+    handle at most one row per hour however busy the merchant is.
+    """
+    merchant = ["merchant_name", "merchant_category_code"]
+    hour = F.date_trunc("hour", "timestamp").cast("timestamp_ntz")
+    hourly = clean.filter(F.col("merchant_name").isNotNull()).groupBy(
+        *merchant, hour.alias("hour_start")).agg(
+        F.count(F.lit(1)).alias("rows"), fraud_count().cast("bigint").alias("fraud_rows"),
+        F.count("fraud_flag").alias("_labelled"))
+    at = F.floor(epoch_micros("hour_start") / F.lit(3_600_000_000))
+    recent = Window.partitionBy(*merchant).orderBy("_hour").rangeBetween(1 - hours, 0)
+    summed = hourly.withColumn("_hour", at).withColumns({
+        "labelled_rows_24h": F.sum("_labelled").over(recent),
+        "fraud_rows_24h": F.sum("fraud_rows").over(recent)})
+    rate = F.when(F.col("labelled_rows_24h") > 0, F.col("fraud_rows_24h") / F.col("labelled_rows_24h"))
+    return summed.withColumn("fraud_rate_24h", rate).drop("_hour", "_labelled")
+
+
+def restated_reports(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The eight transaction reports over two versions of the clean table, side by side.
+
+    One row per report and label on either side; what a side lacks is null.
+    """
+    sides = []
+    for rows, suffix in ((before, "before"), (after, "after")):
+        report = transaction_reports(rows)
+        sides.append(report.withColumnsRenamed({c: f"{c}_{suffix}" for c in report.columns}))
+    old, new = sides
+    same = ((F.col("report_before") == F.col("report_after"))
+            & F.col("label_before").eqNullSafe(F.col("label_after")))
+    values = ["position", "rows", "amount_sum", "amount_mean", "fraud_rate", "first_ts", "last_ts"]
+    return old.join(new, same, "full").select(
+        F.coalesce("report_before", "report_after").alias("report"),
+        F.coalesce("label_before", "label_after").alias("label"),
+        *[f"{v}_{side}" for v in values for side in ("before", "after")])
+
+
 # DuckDB SQL stating what each report returns, over a view named raw_transactions.
 # Rounding half to even at k places is round_even(x * 10^k, 0) / 10^k.
 
@@ -646,3 +687,19 @@ SELECT location_state, CAST(rank AS INTEGER) AS rank, location_lga, rows, labell
   WHERE labelled_rows >= 20)
 WHERE rank <= 3
 """
+
+MERCHANT_FRAUD_VELOCITY_SQL = _C + """
+, h AS (
+  SELECT merchant_name, merchant_category_code, CAST(date_trunc('hour', "timestamp") AS TIMESTAMP) AS hour_start,
+         count(*) AS rows, count(*) FILTER (WHERE fraud_flag) AS fraud_rows, count(fraud_flag) AS labelled
+  FROM clean_transactions WHERE merchant_name IS NOT NULL GROUP BY ALL
+)
+SELECT a.merchant_name, a.merchant_category_code, a.hour_start, a.rows, a.fraud_rows,
+       CAST(sum(b.labelled) AS BIGINT) AS labelled_rows_24h,
+       CAST(sum(b.fraud_rows) AS BIGINT) AS fraud_rows_24h,
+       sum(b.fraud_rows) / nullif(sum(b.labelled), 0) AS fraud_rate_24h
+FROM h a JOIN h b ON a.merchant_name = b.merchant_name
+ AND a.merchant_category_code IS NOT DISTINCT FROM b.merchant_category_code
+ AND b.hour_start BETWEEN a.hour_start - INTERVAL 23 HOUR AND a.hour_start
+GROUP BY ALL
+"""

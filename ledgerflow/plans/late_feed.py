@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerflow.operators import late_feed as L
+from ledgerflow.operators import reports as R
 from ledgerflow.plans.common import clean_snapshot_table
 from ledgerflow.session import new_run_dir
 from ledgerflow.sources import snapshots as S
@@ -30,6 +31,13 @@ def incremental_fact_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return merge_late_feed(spark, clean_snapshot_table(spark, data_dir), read_late(spark, data_dir), out)
 
 
+def restated_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The transaction reports before and after corrections and late postings."""
+    clean = clean_snapshot_table(spark, data_dir)
+    merged = L.incremental_upsert(clean, read_late(spark, data_dir))
+    return R.restated_reports(clean, merged)
+
+
 def corrections_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.corrections_audit(clean_snapshot_table(spark, data_dir), read_late(spark, data_dir))
 

@@ -108,3 +108,7 @@ def merchant_risk_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def location_fraud_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.location_fraud_hotspots(clean_table(spark, data_dir))
+
+
+def merchant_fraud_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.merchant_fraud_velocity(clean_table(spark, data_dir))

@@ -28,6 +28,13 @@ def table_counts(target) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), parts)
 
 
+def _assert_fact_rows(fact: DataFrame, expected: int) -> None:
+    rows = fact.count()
+    if rows != expected:
+        raise V.WarehouseValidationError(
+            f"fact_transactions holds {rows} rows, the clean table {expected}")
+
+
 def load_warehouse_into(spark: SparkSession, clean: DataFrame, target, stage_dir: str) -> DataFrame:
     """Validate and rebuild the warehouse from ``clean``; return the table counts.
 
@@ -36,7 +43,7 @@ def load_warehouse_into(spark: SparkSession, clean: DataFrame, target, stage_dir
     The five tables are staged once as Parquet (so the checks and the load
     read them without recomputing the joins), checked, converted to the
     warehouse types and only then written to ``target``, parents first.
-    After writing, the fact count must equal the clean count.
+    The fact must hold as many rows as the clean table, before and after writing.
     """
     built = W.build_tables(clean).as_dict()
     staged = {}
@@ -45,12 +52,10 @@ def load_warehouse_into(spark: SparkSession, clean: DataFrame, target, stage_dir
         S.write_snapshot(df, path)
         staged[name] = S.read_snapshot(spark, path)
     V.assert_loadable(staged)
-    clean_rows = staged["fact_transactions"].count()
+    expected = clean.count()
+    _assert_fact_rows(staged["fact_transactions"], expected)
     target.replace({name: W.conform(df, name) for name, df in staged.items()})
-    loaded = target.read("fact_transactions").count()
-    if loaded != clean_rows:
-        raise V.WarehouseValidationError(
-            f"fact_transactions holds {loaded} rows after the load, expected {clean_rows}")
+    _assert_fact_rows(target.read("fact_transactions"), expected)
     S.remove_own_folder(spark, stage_dir)
     counts = table_counts(target)
     rows = counts.collect()

@@ -59,12 +59,3 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
     """A new, unique folder under the checkpoint folder for one job's outputs."""
     base = checkpoint_dir(spark)
     return f"{base.rstrip('/')}/runs/{label}-{uuid.uuid4().hex[:12]}"
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so local folders can be used by plain Python."""
-    if path.startswith("file://"):
-        return path[len("file://"):]
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    return os.fspath(path)

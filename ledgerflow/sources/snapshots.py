@@ -36,12 +36,9 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")
 
 
-def write_snapshot(df: DataFrame, path: str, max_records_per_file: int | None = None) -> None:
+def write_snapshot(df: DataFrame, path: str) -> None:
     """Replace the snapshot at ``path`` with ``df``."""
-    writer = df.write.mode("overwrite")
-    if max_records_per_file:
-        writer = writer.option("maxRecordsPerFile", str(max_records_per_file))
-    writer.parquet(path)
+    df.write.mode("overwrite").parquet(path)
 
 
 def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
@@ -51,6 +48,20 @@ def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def publish(spark: SparkSession, df: DataFrame, building: str, path: str) -> None:
+    """Write ``df`` under ``building`` and move it to ``path`` when complete.
+
+    Readers of ``path`` see all of its files or none. A folder that is there
+    already was published by an earlier attempt and stays as it is.
+    """
+    if path_exists(spark, path):
+        return
+    write_snapshot(df, building)
+    fs, source = _fs_and_path(spark, building)
+    if not fs.rename(source, _fs_and_path(spark, path)[1]):
+        raise OSError(f"could not move {building} to {path}")
+
+
 def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Delete a folder this run created itself (for example a staging copy)."""
     fs, hpath = _fs_and_path(spark, path)

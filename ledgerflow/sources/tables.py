@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from ledgerflow.operators.profiling import assert_required_columns
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
@@ -16,18 +18,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-MAX_BROADCAST_FILES = 200_000
-
-
 def with_source_order(df: DataFrame, name: str = "_ingest_seq") -> DataFrame:
     """Attach an explicit source order to rows read from Parquet files.
 
     The order is the file's offset in sorted-path order plus the row's index in
     its file, so it does not depend on how Spark splits the input. Per-file row
-    counts (one row per file) give the offsets. The offsets table has one row
-    per input file, a count the driver knows from the file listing, so it is
-    broadcast when the split has at most ``MAX_BROADCAST_FILES`` files and
-    joined normally beyond that.
+    counts (one row per file) give the offsets.
     """
     if name in df.columns:
         return df
@@ -39,8 +35,6 @@ def with_source_order(df: DataFrame, name: str = "_ingest_seq") -> DataFrame:
         F.coalesce(F.sum("_lf_rows").over(
             Window.orderBy("_lf_file").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
     ).select("_lf_file", "_lf_offset")
-    if len(df.inputFiles()) <= MAX_BROADCAST_FILES:
-        offsets = F.broadcast(offsets)
     ordered = located.join(offsets, "_lf_file").withColumn(
         name, (F.col("_lf_offset") + F.col("_lf_row")).cast("bigint"))
     return ordered.select(name, *df.columns)
@@ -52,7 +46,10 @@ def read_split(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_raw(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_split(spark, table_path(data_dir, "raw_transactions"))
+    """The folder's raw split; raises when a required column is missing or mistyped."""
+    raw = read_split(spark, table_path(data_dir, "raw_transactions"))
+    assert_required_columns(raw.schema)
+    return raw
 
 
 def read_late(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerflow.operators.cleaning import KEY, clean, clean_cte
-from ledgerflow.sources.snapshots import path_exists
+from ledgerflow.sources.snapshots import path_exists, publish
 
 BATCH = "batch_id"
 
@@ -25,12 +25,9 @@ def batch_path(sink: str, batch_id: int) -> str:
 
 def earlier_batches(spark: SparkSession, sink: str, batch_id: int) -> DataFrame | None:
     """Rows written by batches before ``batch_id`` (a replayed batch ignores its own output)."""
-    if not path_exists(spark, sink):
-        return None
-    try:
-        written = spark.read.option("basePath", sink).parquet(f"{sink.rstrip('/')}/{BATCH}=*")
-    except Exception:
+    if not any(path_exists(spark, batch_path(sink, i)) for i in range(batch_id)):
         return None
+    written = spark.read.option("basePath", sink).parquet(f"{sink.rstrip('/')}/{BATCH}=*")
     return written.filter(F.col(BATCH) < batch_id)
 
 
@@ -39,8 +36,17 @@ def read_sink(spark: SparkSession, sink: str) -> DataFrame:
     return spark.read.option("basePath", sink).parquet(f"{sink.rstrip('/')}/{BATCH}=*").drop(BATCH)
 
 
+def publish_batch(df: DataFrame, sink: str, batch_id: int) -> None:
+    """Add a batch's rows to the sink once: a replay of a published batch changes nothing."""
+    building = f"{sink.rstrip('/')}/_building/{batch_id}"
+    publish(df.sparkSession, df, building, batch_path(sink, batch_id))
+
+
 class CleanBatchWriter:
-    """``foreachBatch`` function that cleans a micro-batch and appends its new ids."""
+    """``foreachBatch`` function that cleans a micro-batch and appends its new ids.
+
+    A read error stops the batch, and the stream repeats it after a restart.
+    """
 
     def __init__(self, sink: str):
         self.sink = sink
@@ -51,7 +57,7 @@ class CleanBatchWriter:
         seen = earlier_batches(spark, self.sink, batch_id)
         if seen is not None:
             rows = rows.join(seen.select(KEY), KEY, "left_anti")
-        rows.write.mode("overwrite").parquet(batch_path(self.sink, batch_id))
+        publish_batch(rows, self.sink, batch_id)
 
 
 def start_clean_ingest(spark: SparkSession, source: str, schema, sink: str, checkpoint: str,

@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgerflow.functions.time import epoch_micros
 from ledgerflow.operators.cleaning import clean_cte
-from ledgerflow.streaming.clean_ingest import BATCH, batch_path, earlier_batches
+from ledgerflow.streaming.clean_ingest import BATCH, batch_path, earlier_batches, publish_batch
 
 WINDOW_SECONDS = 600
 MIN_ROWS = 3
@@ -47,7 +47,7 @@ class AlertBatchWriter:
         spark = batch.sparkSession
         new = _with_slot(batch.filter(F.col("account_id").isNotNull()).select(
             "account_id", "transaction_id", "timestamp"))
-        new.write.mode("overwrite").parquet(batch_path(self.state, batch_id))
+        publish_batch(new, self.state, batch_id)
         rows = spark.read.parquet(batch_path(self.state, batch_id))
         seen = earlier_batches(spark, self.state, batch_id)
         if seen is not None:
@@ -60,7 +60,7 @@ class AlertBatchWriter:
         counted = slot_counts(relevant).join(touched, ["account_id", "_lf_slot"], "left_semi")
         alerts = counted.filter(F.col("rows_in_window") >= MIN_ROWS).select(
             "account_id", "transaction_id", "timestamp", F.col("rows_in_window").cast("bigint"))
-        alerts.write.mode("overwrite").parquet(batch_path(self.alerts, batch_id))
+        publish_batch(alerts, self.alerts, batch_id)
 
 
 def start_velocity_alerts(spark: SparkSession, source: str, schema, state: str, alerts: str,

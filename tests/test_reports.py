@@ -35,6 +35,7 @@ CASES = [
     (P.balance_mismatch_rows, R.BALANCE_MISMATCH_ROWS_SQL),
     (P.merchant_risk_summary, R.MERCHANT_RISK_SUMMARY_SQL),
     (P.location_fraud_hotspots, R.LOCATION_FRAUD_HOTSPOTS_SQL),
+    (P.merchant_fraud_velocity, R.MERCHANT_FRAUD_VELOCITY_SQL),
 ]
 
 
@@ -64,3 +65,15 @@ def test_reports_consistent_with_single_reports(spark, small_dir):
     mix = {r["label"]: r["rows"] for r in tagged.filter("report = 'mix_by_channel'").collect()}
     single = {r["channel"]: r["rows"] for r in P.mix_by_channel(spark, small_dir).collect()}
     assert mix == single
+
+
+def test_restated_reports_hold_both_sides(spark, small_dir):
+    clean = C.clean(spark.read.parquet(f"{small_dir}/raw_transactions.parquet")).cache()
+    fewer = clean.filter("channel <> 'ATM'")
+    found = {(r["report"], r["label"]): r for r in R.restated_reports(clean, fewer).collect()}
+    both = [R.transaction_reports(side).collect() for side in (clean, fewer)]
+    assert set(found) == {(r["report"], r["label"]) for side in both for r in side}
+    for side, suffix in zip(both, ("before", "after")):
+        for r in side:
+            row = found[r["report"], r["label"]]
+            assert (row[f"rows_{suffix}"], row[f"position_{suffix}"]) == (r["rows"], r["position"])
