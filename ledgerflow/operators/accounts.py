@@ -12,13 +12,18 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.time import epoch_micros
 from ledgerflow.operators.cleaning import CLEAN_CTE as _C
 from ledgerflow.operators.components import connected_components
-from ledgerflow.operators.ordered import join_same, previous_in_key, running_sum_in_key
+from ledgerflow.operators.ordered import (
+    join_same,
+    previous_in_key,
+    running_sum_in_key,
+    sums_within,
+)
 from ledgerflow.operators.warehouse import dim_account
 
 SEQ = "_ingest_seq"
@@ -174,22 +179,14 @@ def unknown_accounts(registry: DataFrame, clean: DataFrame) -> DataFrame:
 def velocity_bursts(clean: DataFrame, min_rows: int = 3, window_seconds: int = 600) -> DataFrame:
     """Rows that complete ``min_rows`` or more on one account within ``window_seconds``.
 
-    Each row's window [t - w, t] lies in its own w-long slot and the one
-    before, so every row is placed in its slot and, as context, in the next
-    slot; a range window within (account, slot) then counts the rows. No
-    group is larger than two slots of one account's activity.
+    The count is a running sum (see :func:`sums_within`), so it stays linear for an
+    account with very many rows in one window.
     """
-    micros = window_seconds * 1_000_000
     rows = clean.filter(F.col("account_id").isNotNull()).select(
-        "account_id", "transaction_id", "timestamp",
-        epoch_micros("timestamp").alias("_lf_us"))
-    rows = rows.withColumn("_lf_slot", F.floor(F.col("_lf_us") / F.lit(micros)))
-    placed = rows.withColumn("_lf_shift", F.explode(F.array(F.lit(0), F.lit(1)))).withColumn(
-        "_lf_slot", F.col("_lf_slot") + F.col("_lf_shift"))
-    w = Window.partitionBy("account_id", "_lf_slot").orderBy("_lf_us").rangeBetween(-micros, 0)
-    counted = placed.withColumn("rows_in_window", F.count(F.lit(1)).over(w))
-    return counted.filter((F.col("_lf_shift") == 0) & (F.col("rows_in_window") >= min_rows)).select(
-        "account_id", "transaction_id", "timestamp", F.col("rows_in_window").cast("bigint"))
+        "account_id", "transaction_id", "timestamp", epoch_micros("timestamp").alias("_lf_us"))
+    counted = sums_within(rows, ["account_id"], "_lf_us", window_seconds * 1_000_000,
+                          {"rows_in_window": F.lit(1)})
+    return counted.filter(F.col("rows_in_window") >= min_rows).drop("_lf_us")
 
 
 def shared_device_accounts(clean: DataFrame) -> DataFrame:

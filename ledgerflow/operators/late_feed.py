@@ -48,10 +48,10 @@ def clean_late(late: DataFrame) -> DataFrame:
     return finish(valid)
 
 
-def winning_records(late: DataFrame) -> DataFrame:
-    """Per transaction id, the valid cleaned late record delivered last."""
+def winning_records(late: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Per transaction id, the valid cleaned late record delivered last, with ``extra`` columns."""
     cleaned = clean_late(late)
-    others = [c for c in UPSERT_COLUMNS if c != KEY]
+    others = [c for c in (*UPSERT_COLUMNS, *extra) if c != KEY]
     g = cleaned.groupBy(KEY).agg(F.max_by(F.struct(*others), "delivered_at").alias("_lf_row"))
     return g.select(KEY, *[F.col(f"_lf_row.{c}").alias(c) for c in others])
 
@@ -65,14 +65,13 @@ def as_upsert_table(clean: DataFrame) -> DataFrame:
 
 def upsert(current: DataFrame, winners: DataFrame) -> DataFrame:
     """Replace or add rows by transaction id; a delivery never replaces a later one."""
-    cur = as_upsert_table(current)
-    stale = cur.select(KEY, F.col("delivered_at").alias("_lf_cur_at")).join(
-        winners.select(KEY, F.col("delivered_at").alias("_lf_new_at")), KEY)
-    replaced = stale.filter(F.col("_lf_cur_at").isNull()
-                            | (F.col("_lf_new_at") > F.col("_lf_cur_at"))).select(KEY)
-    adds = winners.join(cur.select(KEY), KEY, "left_anti")
-    kept = cur.join(replaced, KEY, "left_anti")
-    return kept.unionByName(winners.join(replaced, KEY, "left_semi")).unionByName(adds)
+    others = [c for c in UPSERT_COLUMNS if c != KEY]
+    old = as_upsert_table(current).select(KEY, F.struct(*others).alias("_lf_old"))
+    new = winners.select(KEY, F.struct(*others).alias("_lf_new"))
+    old_at, new_at = F.col("_lf_old.delivered_at"), F.col("_lf_new.delivered_at")
+    newer = F.col("_lf_new").isNotNull() & (old_at.isNull() | (new_at > old_at))
+    row = F.when(newer, F.col("_lf_new")).otherwise(F.col("_lf_old"))
+    return old.join(new, KEY, "full_outer").select(KEY, row.alias("_lf_row")).select(KEY, "_lf_row.*")
 
 
 def incremental_upsert(clean: DataFrame, late: DataFrame) -> DataFrame:
@@ -92,11 +91,9 @@ AUDITED = ("amount_ngn", "balance_after_ngn", "transaction_type", "channel", "st
 
 def corrections_audit(clean: DataFrame, late: DataFrame) -> DataFrame:
     """Fields the winning late record changes for ids already in the clean table."""
-    winners = winning_records(late)
+    winners = winning_records(late, ("change_reason",))
     old = clean.select(KEY, *[F.col(c).alias(f"_lf_old_{c}") for c in AUDITED])
-    both = old.join(winners.select(KEY, "delivered_at", *AUDITED), KEY)
-    reasons = latest_reason(late)
-    both = both.join(reasons, [KEY, "delivered_at"], "left")
+    both = old.join(winners.select(KEY, "delivered_at", "change_reason", *AUDITED), KEY)
     parts = []
     for c in AUDITED:
         old_c, new_c = F.col(f"_lf_old_{c}"), F.col(c)
@@ -114,11 +111,6 @@ def corrections_audit(clean: DataFrame, late: DataFrame) -> DataFrame:
         F.col("d.new_value").alias("new_value"), "change_reason", "delivered_at")
 
 
-def latest_reason(late: DataFrame) -> DataFrame:
-    """The change reason of each (id, delivery); copies of one delivery are identical."""
-    return late.groupBy(KEY, "delivered_at").agg(F.first("change_reason").alias("change_reason"))
-
-
 def delivery_latency(late: DataFrame) -> DataFrame:
     """Daily volume of the late feed and the delay from event time to delivery, in hours."""
     ts = parsed_time(late)

@@ -131,3 +131,34 @@ def running_sum_in_key(df: DataFrame, key: list[str], order: list[str], value: s
     joined = join_same(within, before, part, "left")
     return joined.withColumn(out, F.col("_lf_before") + F.col("_lf_within")).drop(
         "_lf_slice", "_lf_within", "_lf_before")
+
+
+def sums_within(df: DataFrame, key: list[str], micros: str, span: int, sums: dict[str, Column],
+                own_time: bool = True) -> DataFrame:
+    """Add per row the sums over its key's rows whose ``micros`` lies in ``[t - span, t]``.
+
+    ``sums`` maps new columns to the integer added up. ``own_time=False`` leaves
+    out rows at the row's own time. Null keys form a key of their own.
+
+    Every row enters the running sum at its time and leaves it just after
+    ``span``, so the work grows with the rows and not with the rows per window.
+    Work happens per (key, slot of length ``span``): a row counts in its own
+    slot and in the next one, which spreads a busy key over many tasks.
+    """
+    slot, at = F.floor(F.col(micros) / F.lit(span)), F.col(micros)
+    row = F.struct(*df.columns)
+
+    def event(slot: Column, at: Column, sign: int, payload: Column) -> Column:
+        return F.struct(slot.alias("slot"), at.alias("at"), payload.alias("row"),
+                        *[(value * sign).cast("long").alias(name) for name, value in sums.items()])
+
+    nothing = F.when(F.lit(False), row)
+    leaves = at + span + (1 if own_time else 0)
+    events = df.select(*[F.col(k).alias(f"_lf_key{i}") for i, k in enumerate(key)], F.explode(F.array(
+        event(slot, at, 1, row), event(slot + 1, at, 1, nothing),
+        event(slot + 1, leaves, -1, nothing))).alias("_lf_e"))
+    upto = Window.partitionBy(*[f"_lf_key{i}" for i in range(len(key))], "_lf_e.slot").orderBy(
+        "_lf_e.at").rangeBetween(Window.unboundedPreceding, 0 if own_time else -1)
+    summed = events.select("_lf_e.row", *[
+        F.coalesce(F.sum(f"_lf_e.{name}").over(upto), F.lit(0)).alias(name) for name in sums])
+    return summed.filter(F.col("row").isNotNull()).select("row.*", *sums)

@@ -3,15 +3,15 @@
 Each row gets a pseudo-random key from a hash of the seed and its source
 sequence, so the choice depends only on the data and the seed, never on the
 partitioning or file layout. The sample is the ``round(fraction * n)`` rows
-with the smallest keys (round half to even). Rows are not sorted globally:
-counts per key prefix (a fixed, small table) locate the prefix that holds the
-cut; prefixes below it are kept whole and only the rows of the cut prefix are
-ranked, with a distributed top-k.
+with the smallest keys (round half to even). Rows are not sorted: counts per
+key prefix (at most 65,536 of them) locate the prefix that holds the cut, a
+second count splits that prefix again, and what is left, about one row in four
+billion, gives the last key that belongs to the sample.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 PREFIX_BITS = 16
@@ -27,20 +27,21 @@ def sample_exact(df: DataFrame, fraction: float = 0.10, seed: int = 42,
     """Exactly ``round(fraction * n)`` rows of ``df``, chosen by ``seed``."""
     if not 0.0 <= fraction <= 1.0:
         raise ValueError("fraction must lie in [0, 1]")
-    keyed = df.withColumn("_lf_key", F.xxhash64(F.lit(int(seed)), F.col(seq))).withColumn(
-        "_lf_prefix", F.shiftright(F.col("_lf_key"), 64 - PREFIX_BITS))
-    per_prefix = keyed.groupBy("_lf_prefix").agg(F.count(F.lit(1)).alias("_lf_n"))
-    cumulative = per_prefix.withColumn(
-        "_lf_upto", F.sum("_lf_n").over(
-            Window.orderBy("_lf_prefix").rowsBetween(Window.unboundedPreceding, 0)))
-    n = cumulative.agg(F.max("_lf_upto")).first()[0] or 0
-    k = sample_size(n, fraction)
-    columns = df.columns
-    if k == 0:
-        return df.limit(0)
-    cut = cumulative.filter(F.col("_lf_upto") >= k).orderBy("_lf_prefix").first()
-    cut_prefix, before = cut["_lf_prefix"], cut["_lf_upto"] - cut["_lf_n"]
-    whole = keyed.filter(F.col("_lf_prefix") < cut_prefix).select(*columns)
-    boundary = (keyed.filter(F.col("_lf_prefix") == cut_prefix)
-                .orderBy("_lf_key", seq).limit(int(k - before)).select(*columns))
-    return whole.unionByName(boundary)
+    keyed = df.withColumn("_lf_key", F.xxhash64(F.lit(int(seed)), F.col(seq)))
+    left = keyed.select("_lf_key", seq)
+    wanted = None
+    for level in (1, 2):
+        prefix = F.shiftright("_lf_key", 64 - level * PREFIX_BITS)
+        counts = left.groupBy(prefix.alias("prefix")).count().orderBy("prefix").collect()
+        if wanted is None:
+            wanted = sample_size(sum(n for _, n in counts), fraction)
+            if wanted == 0:
+                return df.limit(0)
+        for cut, n in counts:
+            if n >= wanted:
+                break
+            wanted -= n
+        left = left.filter(prefix == cut)
+    last = left.orderBy("_lf_key", seq).limit(wanted).agg(F.max(F.struct("_lf_key", seq))).first()[0]
+    chosen = (F.col("_lf_key") < last[0]) | ((F.col("_lf_key") == last[0]) & (F.col(seq) <= last[1]))
+    return keyed.filter(chosen).select(*df.columns)

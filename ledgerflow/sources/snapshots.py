@@ -6,6 +6,8 @@ a folder left by a stopped write counts as absent.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,9 +38,9 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")
 
 
-def write_snapshot(df: DataFrame, path: str) -> None:
+def write_snapshot(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Replace the snapshot at ``path`` with ``df``."""
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
 
 
 def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
@@ -48,7 +50,8 @@ def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def publish(spark: SparkSession, df: DataFrame, building: str, path: str) -> None:
+def publish(spark: SparkSession, df: DataFrame, building: str, path: str,
+            partition_by: Sequence[str] = ()) -> None:
     """Write ``df`` under ``building`` and move it to ``path`` when complete.
 
     Readers of ``path`` see all of its files or none. A folder that is there
@@ -56,7 +59,7 @@ def publish(spark: SparkSession, df: DataFrame, building: str, path: str) -> Non
     """
     if path_exists(spark, path):
         return
-    write_snapshot(df, building)
+    write_snapshot(df, building, partition_by)
     fs, source = _fs_and_path(spark, building)
     if not fs.rename(source, _fs_and_path(spark, path)[1]):
         raise OSError(f"could not move {building} to {path}")

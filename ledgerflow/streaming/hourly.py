@@ -38,9 +38,8 @@ class ReplaceTable:
 
 
 def start_hourly_counts(spark: SparkSession, source: str, schema, out_path: str,
-                        checkpoint: str, files_per_batch: int = 1) -> StreamingQuery:
-    stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-              .parquet(source))
+                        checkpoint: str) -> StreamingQuery:
+    stream = spark.readStream.schema(schema).parquet(source)
     return (hourly_counts(stream).writeStream.outputMode("complete")
             .foreachBatch(ReplaceTable(out_path)).option("checkpointLocation", checkpoint)
             .trigger(availableNow=True).start())

@@ -94,11 +94,9 @@ class ChangeLogWriter:
 
 
 def start_late_feed_upsert(spark: SparkSession, source: str, schema, log: str, checkpoint: str,
-                           files_per_batch: int = 1, base: DataFrame | None = None,
-                           table: str | None = None,
+                           base: DataFrame | None = None, table: str | None = None,
                            compact_every: int | None = None) -> StreamingQuery:
-    stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-              .parquet(source))
+    stream = spark.readStream.schema(schema).parquet(source)
     writer = ChangeLogWriter(log, base, table, compact_every)
     return (stream.writeStream.foreachBatch(writer)
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())

@@ -1,38 +1,26 @@
-"""Replaying a table as a stream of files in a fixed order."""
+"""Replaying a table as deliveries of files in a fixed order."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.time import epoch_micros
 
 
-def ordered_chunks(df: DataFrame, order: str, chunks: int) -> DataFrame:
-    """Add ``_lf_chunk``: equal-width ranges of ``order`` (a number or a timestamp)."""
-    key = F.col(order)
-    if df.schema[order].dataType.simpleString().startswith("timestamp"):
-        key = epoch_micros(key)
-    keyed = df.withColumn("_lf_key", key)
-    lo, hi = keyed.agg(F.min("_lf_key"), F.max("_lf_key")).first()
-    if lo is None:
-        return keyed.withColumn("_lf_chunk", F.lit(0)).drop("_lf_key")
-    width = max(1, -(-(int(hi) - int(lo) + 1) // chunks))
-    return keyed.withColumn("_lf_chunk", F.floor((F.col("_lf_key") - F.lit(int(lo))) / F.lit(width))
-                            .cast("int")).drop("_lf_key")
-
-
-def stage_as_files(df: DataFrame, folder: str, order: str, chunks: int,
-                   first: int = 0, last: int | None = None) -> int:
-    """Append chunks ``first..last`` of ``df`` to ``folder``, one write per chunk, in order.
+def deliver(df: DataFrame, folder: str, order: str, deliveries: int) -> Iterator[int]:
+    """Append ``df`` to ``folder`` in equal ranges of ``order`` (a number or a timestamp).
 
-    A file stream reads files oldest first, so writing the chunks one after
-    another delivers the rows in ``order`` across micro-batches. Returns the
-    number of chunks written.
+    Yields after each range, so that a stream can take what has arrived before the
+    next one comes. Every range is written by as many tasks as its size asks for.
     """
-    chunked = ordered_chunks(df, order, chunks)
-    last = chunks - 1 if last is None else last
-    for i in range(first, last + 1):
-        (chunked.filter(F.col("_lf_chunk") == i).drop("_lf_chunk").coalesce(1)
-         .write.mode("append").parquet(folder))
-    return last - first + 1
+    timed = df.schema[order].dataType.simpleString().startswith("timestamp")
+    key = epoch_micros(order) if timed else F.col(order)
+    lo, hi = df.agg(F.min(key), F.max(key)).first()
+    lo, hi = (0, 0) if lo is None else (int(lo), int(hi))
+    cuts = [lo + (hi - lo + 1) * i // deliveries for i in range(deliveries)] + [hi + 1]
+    for i in range(deliveries):
+        df.filter((key >= cuts[i]) & (key < cuts[i + 1])).write.mode("append").parquet(folder)
+        yield i

@@ -14,7 +14,7 @@ from ledgerflow.plans import ingest
 from ledgerflow.plans.common import clean_table
 from ledgerflow.plans.pipeline import resume
 from ledgerflow.plans.warehouse import load_warehouse_parquet
-from ledgerflow.streaming.clean_ingest import CleanBatchWriter, batch_path, earlier_batches
+from ledgerflow.streaming.clean_ingest import batch_path, publish_batch
 
 
 def test_missing_columns_stop_cleaning(spark, tiny_dir, out_dir):
@@ -42,19 +42,15 @@ def test_profile_of_an_empty_table(spark):
     assert {tuple(r) for r in found} == {("a", 0, 0, 0, 0, 0), ("b", 0, 0, 0, 0, 0)}
 
 
-def test_replayed_batch_is_left_as_it_was(spark, tiny_dir, out_dir):
-    raw = spark.read.parquet(f"{tiny_dir}/raw_transactions.parquet")
-    write = CleanBatchWriter(f"{out_dir}/sink")
-    write(raw, 0)
+def test_replayed_batch_is_left_as_it_was(spark, out_dir):
+    publish_batch(spark.range(5), f"{out_dir}/sink", 0)
     files = sorted(os.listdir(batch_path(f"{out_dir}/sink", 0)))
-    write(raw, 0)
+    publish_batch(spark.range(5), f"{out_dir}/sink", 0)
     assert sorted(os.listdir(batch_path(f"{out_dir}/sink", 0))) == files
-    write(raw, 1)
-    assert spark.read.parquet(batch_path(f"{out_dir}/sink", 1)).count() == 0
 
 
-def test_unreadable_earlier_batch_stops_the_next(spark, out_dir):
-    os.makedirs(batch_path(f"{out_dir}/sink", 0))
-    with pytest.raises(Exception):
-        earlier_batches(spark, f"{out_dir}/sink", 1)
-    assert earlier_batches(spark, f"{out_dir}/sink", 0) is None
+def test_failed_batch_leaves_nothing_in_the_sink(spark, out_dir):
+    with pytest.raises(Exception, match="broken row"):
+        publish_batch(spark.range(5).select(F.raise_error(F.lit("broken row")).cast("int").alias("x")),
+                      f"{out_dir}/sink", 0)
+    assert not os.path.exists(batch_path(f"{out_dir}/sink", 0))
