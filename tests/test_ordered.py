@@ -19,6 +19,7 @@ from ledgerflow.operators.ordered import (
     previous_in_key,
     running_max_before,
     running_sum_in_key,
+    sums_within,
 )
 
 
@@ -120,3 +121,16 @@ def test_results_do_not_depend_on_the_session_time_zone(spark, frame):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert utc == local and prev_utc == prev_local
+
+
+def test_sums_within_match_brute_force(spark):
+    draw = random.Random(7)
+    rows = [(draw.choice(["a", "b", None]), draw.randrange(400), i) for i in range(600)]
+    df = spark.createDataFrame(rows, "k string, t bigint, id int").repartition(5)
+    for own in (True, False):
+        got = sums_within(df, ["k"], "t", 50, {"n": F.lit(1), "ids": F.col("id")}, own_time=own)
+        want = set()
+        for k, t, i in rows:
+            near = [r[2] for r in rows if r[0] == k and t - 50 <= r[1] <= (t if own else t - 1)]
+            want.add((k, t, i, len(near), sum(near)))
+        assert {tuple(r) for r in got.collect()} == want
