@@ -24,7 +24,6 @@ from ledgerflow.operators.ordered import (
     running_sum_in_key,
     sums_within,
 )
-from ledgerflow.operators.warehouse import dim_account
 
 SEQ = "_ingest_seq"
 ORDER = ["timestamp", SEQ]
@@ -63,16 +62,15 @@ def account_activity_summary(clean: DataFrame) -> DataFrame:
 def customer_activity_summary(clean: DataFrame) -> DataFrame:
     """Activity per owning customer, reaching customers through the account dimension.
 
-    Rows are first reduced to one summary per account, so the join with the
-    account dimension is one row per account on both sides.
+    Rows are first reduced to one summary per account with the customer that the
+    account dimension gives it.
     """
     per_account = clean.groupBy("account_id").agg(
+        F.min_by("customer_id", SEQ).alias("customer_id"),
         F.count(F.lit(1)).alias("rows"),
         F.sum("amount_ngn").alias("amount"),
         F.count_if(F.col("fraud_flag")).alias("fraud"))
-    accounts = dim_account(clean)
-    joined = accounts.join(per_account, accounts["account_id"].eqNullSafe(per_account["account_id"]))
-    return joined.groupBy(accounts["customer_id"]).agg(
+    return per_account.groupBy("customer_id").agg(
         F.count(F.lit(1)).cast("bigint").alias("accounts"),
         F.sum("rows").cast("bigint").alias("rows"),
         F.coalesce(F.sum("amount"), F.lit(0.0)).alias("amount_sum"),

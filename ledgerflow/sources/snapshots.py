@@ -1,7 +1,8 @@
 """Parquet snapshots of the raw, sample and clean tables.
 
-A snapshot is complete only when Spark's commit marker ``_SUCCESS`` exists;
-a folder left by a stopped write counts as absent.
+A snapshot folder is complete only when Spark's commit marker ``_SUCCESS`` exists;
+a folder left by a stopped write counts as absent. A snapshot may also be a single
+file, as single-machine tools write it.
 """
 
 from __future__ import annotations
@@ -10,6 +11,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from ledgerflow.schema import DERIVED_COLUMNS
 
 FULL = "transactions_full"
 SAMPLE = "transactions_sample"
@@ -33,9 +37,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def is_single_file(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _fs_and_path(spark, path)
+    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isFile())
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
     """True when ``path`` holds a committed snapshot."""
-    return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")
+    return is_single_file(spark, path) or path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")
 
 
 def write_snapshot(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
@@ -47,9 +56,19 @@ def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
     """Read a committed snapshot; fail when it is missing or partly written."""
     if not is_complete(spark, path):
         raise FileNotFoundError(f"no complete snapshot at {path}")
+    if is_single_file(spark, path):
+        return in_clean_types(read_nanosecond_parquet(spark, path, ["timestamp", "transaction_date"]))
     return spark.read.parquet(path)
 
 
+def in_clean_types(df: DataFrame) -> DataFrame:
+    """Derived columns in the types that cleaning gives them, whatever wrote the file."""
+    kinds = {c: "date" if c == "transaction_date" else "int" for c in DERIVED_COLUMNS}
+    if df.schema["timestamp"].dataType.typeName() == "timestamp":
+        kinds["timestamp"] = "timestamp_ntz"
+    return df.withColumns({c: F.col(c).cast(k) for c, k in kinds.items() if c in df.columns})
+
+
 def publish(spark: SparkSession, df: DataFrame, building: str, path: str,
             partition_by: Sequence[str] = ()) -> None:
     """Write ``df`` under ``building`` and move it to ``path`` when complete.
@@ -86,7 +105,7 @@ def read_nanosecond_parquet(spark: SparkSession, path: str, columns: list[str])
         df = spark.read.parquet(path)
         df = df.select(*[
             (F.timestamp_micros(F.floor(F.col(c) / F.lit(1000))).cast("timestamp_ntz").alias(c)
-             if c in columns else F.col(c)) for c in df.columns])
+             if c in columns and df.schema[c].dataType == T.LongType() else F.col(c)) for c in df.columns])
         df.count()
         return df
     finally:
