@@ -23,13 +23,12 @@ log = logging.getLogger(__name__)
 
 def table_counts(target) -> DataFrame:
     """One row per warehouse table with its row count, read back from the target."""
-    parts = [target.read(t).agg(F.count(F.lit(1)).cast("bigint").alias("cnt"))
-             .select(F.lit(t).alias("tbl"), "cnt") for t in WAREHOUSE_TABLES]
+    parts = [target.row_count(t).select(F.lit(t).alias("tbl"), F.col("cnt").cast("bigint"))
+             for t in WAREHOUSE_TABLES]
     return reduce(lambda a, b: a.unionByName(b), parts)
 
 
-def _assert_fact_rows(fact: DataFrame, expected: int) -> None:
-    rows = fact.count()
+def _assert_fact_rows(rows: int, expected: int) -> None:
     if rows != expected:
         raise V.WarehouseValidationError(
             f"fact_transactions holds {rows} rows, the clean table {expected}")
@@ -40,27 +39,33 @@ def load_warehouse_into(spark: SparkSession, clean: DataFrame, target, stage_dir
 
     The counts are read back from the target once, after the load.
 
-    The five tables are staged once as Parquet (so the checks and the load
-    read them without recomputing the joins), checked, converted to the
+    The five tables are staged once as Parquet, the fact joined to the staged
+    dimensions, so that nothing is computed twice. They are checked, converted to the
     warehouse types and only then written to ``target``, parents first.
     The fact must hold as many rows as the clean table, before and after writing.
     """
-    built = W.build_tables(clean).as_dict()
-    staged = {}
-    for name, df in built.items():
+    staged: dict[str, DataFrame] = {}
+
+    def stage(name: str, df: DataFrame) -> None:
         path = f"{stage_dir.rstrip('/')}/{name}"
         S.write_snapshot(df, path)
         staged[name] = S.read_snapshot(spark, path)
+
+    stage("dim_customer", W.dim_customer(clean))
+    stage("dim_account", W.dim_account(clean))
+    stage("dim_merchant", W.dim_merchant(clean))
+    stage("dim_location", W.dim_location(clean))
+    stage("fact_transactions", W.fact_rows(clean, staged["dim_merchant"], staged["dim_location"]))
     V.assert_loadable(staged)
     expected = clean.count()
-    _assert_fact_rows(staged["fact_transactions"], expected)
+    _assert_fact_rows(staged["fact_transactions"].count(), expected)
     target.replace({name: W.conform(df, name) for name, df in staged.items()})
-    _assert_fact_rows(target.read("fact_transactions"), expected)
     S.remove_own_folder(spark, stage_dir)
     counts = table_counts(target)
-    rows = counts.collect()
-    log.info("warehouse loaded: %s", {r["tbl"]: r["cnt"] for r in rows})
-    return spark.createDataFrame(rows, counts.schema)
+    rows = {r["tbl"]: r["cnt"] for r in counts.collect()}
+    log.info("warehouse loaded: %s", rows)
+    _assert_fact_rows(rows["fact_transactions"], expected)
+    return spark.createDataFrame(list(rows.items()), counts.schema)
 
 
 def load_warehouse_parquet(spark: SparkSession, clean: DataFrame, root: str) -> DataFrame:
