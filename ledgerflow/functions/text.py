@@ -52,6 +52,12 @@ def blank_to_unknown(c: Column | str) -> Column:
     return F.when(strip(c) == "", F.lit(UNKNOWN)).otherwise(c)
 
 
+def loose_key(c: Column | str) -> Column:
+    """Text for comparing names: one space for each run of white space, none at the ends, upper case."""
+    spaced = F.translate(_col(c), UNICODE_WHITESPACE, " " * len(UNICODE_WHITESPACE))
+    return F.upper(F.trim(F.regexp_replace(spaced, " +", " ")))
+
+
 def is_blank(c: Column | str) -> Column:
     """True for a non-null value that is empty or only white space."""
     return strip(c) == ""

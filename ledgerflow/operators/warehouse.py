@@ -14,9 +14,10 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerflow.functions.text import loose_key
 from ledgerflow.operators.cleaning import CLEAN_CTE as _C
 from ledgerflow.operators.ordered import dense_ids
 from ledgerflow.schema import WAREHOUSE_DDL, spark_type
@@ -68,6 +69,25 @@ def lookup_id(df: DataFrame, dim: DataFrame, keys: tuple[str, ...], id_col: str)
     return df.join(d, cond, "left").drop(*[f"_lf_d_{k}" for k in keys])
 
 
+def kept_ids(dim: DataFrame, fact: DataFrame, keys: tuple[str, str], id_col: str) -> DataFrame:
+    """``dim`` with its number of fact ``rows`` and the ``kept_id`` of entries that are the same.
+
+    Entries are the same when their texts differ only in case or white space. The one
+    with the most fact rows is kept, the lowest id on a tie.
+    """
+    rows = fact.groupBy(id_col).agg(F.count(F.lit(1)).alias("rows"))
+    counted = dim.join(rows, id_col, "left").fillna(0, ["rows"])
+    same = Window.partitionBy(*[loose_key(k) for k in keys]).orderBy(F.desc("rows"), id_col)
+    return counted.withColumn("kept_id", F.first(id_col).over(same))
+
+
+def move_to_kept(fact: DataFrame, kept: DataFrame, id_col: str) -> DataFrame:
+    """``fact`` with every id replaced by the one that is kept for it."""
+    moved = kept.filter(F.col("kept_id") != F.col(id_col)).select(id_col, F.col("kept_id").alias("_lf_kept"))
+    return fact.join(moved, id_col, "left").withColumn(
+        id_col, F.coalesce("_lf_kept", id_col)).select(*fact.columns)
+
+
 FACT_COLUMNS = [name for name, _ in WAREHOUSE_DDL["fact_transactions"]]
 
 

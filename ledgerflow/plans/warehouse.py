@@ -175,6 +175,36 @@ def _write_and_read(spark: SparkSession, df: DataFrame, label: str) -> DataFrame
     return S.read_snapshot(spark, path)
 
 
+def merge_doubles(merchants: DataFrame, locations: DataFrame, fact: DataFrame, out_dir: str) -> DataFrame:
+    """Merge dimension entries that differ only in case or white space.
+
+    Writes both dimensions with the kept entries and the fact with their ids to
+    ``out_dir``, a new folder. Returns every earlier entry with the id kept for it.
+    """
+    found = []
+    for dim, name, keys in ((merchants, "merchant", W.MERCHANT_KEYS), (locations, "location", W.LOCATION_KEYS)):
+        id_col = f"{name}_id"
+        path = f"{out_dir}/kept_{name}"
+        S.write_snapshot(W.kept_ids(dim, fact, keys, id_col), path)
+        kept = S.read_snapshot(fact.sparkSession, path)
+        S.write_snapshot(kept.filter(F.col(id_col) == F.col("kept_id")).select(*dim.columns),
+                         f"{out_dir}/dim_{name}")
+        fact = W.move_to_kept(fact, kept, id_col)
+        found.append(kept.select(F.lit(name).alias("dimension"), F.col(id_col).alias("id"),
+                                 F.col(keys[0]).alias("name"), "rows", "kept_id"))
+    S.write_snapshot(fact, f"{out_dir}/fact_transactions")
+    return found[0].unionByName(found[1])
+
+
+def consolidate_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the warehouse's tables into a new folder and merge double merchants and locations."""
+    clean = clean_snapshot_table(spark, data_dir)
+    merchants = _write_and_read(spark, W.dim_merchant(clean), "dim_merchant")
+    locations = _write_and_read(spark, W.dim_location(clean), "dim_location")
+    fact = _write_and_read(spark, W.fact_transactions(clean, merchants, locations), "fact_transactions")
+    return merge_doubles(merchants, locations, fact, new_run_dir(spark, "consolidated"))
+
+
 def merchant_dim_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     registry = read_table(spark, data_dir, "merchant_registry")
     out = W.extend_dimension(registry, clean_table(spark, data_dir), W.MERCHANT_KEYS, "merchant_id")

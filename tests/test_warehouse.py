@@ -129,3 +129,23 @@ def test_account_upsert(spark, small_dir):
     assert out.select("account_id").distinct().count() == out.count()
     new = out.filter("is_new")
     assert new.filter("account_status <> 'ACTIVE'").count() == 0
+
+
+def test_double_entries_are_merged_once(spark, out_dir):
+    merchants = spark.createDataFrame(
+        [(1, "Shop  One", "A"), (2, " shop\u00a0one", "A"), (3, "SHOP ONE", "B"), (4, None, "A"), (5, "", "A")],
+        "merchant_id int, merchant_name string, merchant_category_code string")
+    locations = spark.createDataFrame([(1, "Ikeja", "LAGOS"), (2, "IKEJA", "LAGOS")],
+                                      "location_id int, location_lga string, location_state string")
+    fact = spark.createDataFrame([("a", 1, 1), ("b", 2, 2), ("c", 2, 1), ("d", 4, 2), ("e", 5, 2)],
+                                 "transaction_id string, merchant_id int, location_id int")
+    found = {(r["dimension"], r["id"]): (r["rows"], r["kept_id"])
+             for r in P.merge_doubles(merchants, locations, fact, f"{out_dir}/once").collect()}
+    assert found == {("merchant", 1): (1, 2), ("merchant", 2): (2, 2), ("merchant", 3): (0, 3),
+                     ("merchant", 4): (1, 4), ("merchant", 5): (1, 5),
+                     ("location", 1): (2, 2), ("location", 2): (3, 2)}
+    merged = [spark.read.parquet(f"{out_dir}/once/{t}") for t in ("dim_merchant", "dim_location", "fact_transactions")]
+    assert {tuple(r) for r in merged[2].collect()} == {
+        ("a", 2, 2), ("b", 2, 2), ("c", 2, 2), ("d", 4, 2), ("e", 5, 2)}
+    again = P.merge_doubles(*merged, f"{out_dir}/twice")
+    assert again.filter("id != kept_id").count() == 0 and again.count() == 5
