@@ -10,7 +10,6 @@ in any case, and what stands in a page's article is kept.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
@@ -40,6 +39,10 @@ FRAME_WORDS = frozenset(
     "notice notices pagination popup promo promotion related replies reply search share sharing "
     "sidebar social sponsor sponsored subscribe toolbar widget widgets".split())
 ARTICLE_TAGS = frozenset(("article", "main"))
+# Elements that hold the article whatever their class says of the page's layout.
+WHOLE_TAGS = ARTICLE_TAGS | {"html", "body"}
+# What a head may hold; anything else ends a head that is still open.
+HEAD_TAGS = frozenset("base link meta title style script noscript template".split())
 EMPTY_TAGS = frozenset(
     "area base br col embed hr img input link meta param source track wbr".split())
 BLOCK_TAGS = frozenset(
@@ -94,7 +97,16 @@ class Page(HTMLParser):
             self.end_block()
         del self.open[depth:]
 
+    def end_head(self) -> None:
+        """Close a head whose end tag is left out."""
+        if self.open[-1].tag == "head":
+            self.close_down_to(len(self.open) - 1)
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag == "body":
+            self.handle_endtag("head")
+        elif tag not in HEAD_TAGS:
+            self.end_head()
         if tag == "br":
             self.parts.append(" ")
         if tag in EMPTY_TAGS:
@@ -111,10 +123,10 @@ class Page(HTMLParser):
                 if self.open[depth].tag in BLOCK_TAGS:
                     break
         up = self.open[-1]
-        names = " ".join(v for k, v in attrs if v and k in ("class", "id", "role")).lower()
+        names = " ".join(v for k, v in attrs if v and k in ("class", "id", "role")).lower().split()
         article = up.article or tag in ARTICLE_TAGS
         frame = (up.frame or tag in FRAME_TAGS or (tag == "header" and not up.article)
-                 or not FRAME_WORDS.isdisjoint(re.findall("[a-z]+", names)))
+                 or (tag not in WHOLE_TAGS and not FRAME_WORDS.isdisjoint(names)))
         style = next((v for k, v in attrs if k == "class" and v), "")
         up.children.append(tag)
         path = xxhash.xxh64_intdigest(f"{up.path} {tag} {style}") >> 1
@@ -129,6 +141,8 @@ class Page(HTMLParser):
                 break
 
     def handle_data(self, data: str) -> None:
+        if not data.isspace():
+            self.end_head()
         if not self.open[-1].frame:
             self.parts.append(data)
 

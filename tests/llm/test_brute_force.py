@@ -170,3 +170,16 @@ def test_frame_of_a_site_is_cut(spark):
                                   "page_id long, url string, html string")
     assert {r["text"] for r in site_style.extract_main_text(pages).collect()} == {
         f"story {i}\nmore {i}" for i in range(12)}
+
+
+@pytest.mark.parametrize("html", [
+    "<html><head><title>t</title><body><p>story</p></body></html>",
+    "<html><head><meta charset=utf-8><title>t</title><p>story</html>",
+    "<head><title>t</title>story",
+    "<body class='has-sidebar'><p>story</p></body>",
+    "<body class='no-sidebar widget'><main id=search><p>story</p></main></body>",
+    "<article class=related><div class='article-header'><h1>story</h1></div></article>",
+    "<body><div class='wide sidebar'>links</div><p>story</p></body>",
+])
+def test_layout_classes_and_open_heads_hide_no_text(html):
+    assert site_style.Page(html).main_text(frozenset()) == "story"
