@@ -4,8 +4,9 @@ The pages of a host are merged into one tree of elements, each known by the tags
 and classes on its path. An element whose texts recur from page to page, in the
 same layout, is part of the site's frame: its content and presentation have low
 importance, measured by entropy over the pages. Such branches are cut from every
-page of the host. Elements that say what they are, such as menus or adverts, go
-in any case, and what stands in a page's article is kept.
+page of the host, and so are single texts that nearly all pages show in the same
+place. Standing in an article adds to importance. Elements that say what they are,
+such as menus or adverts, go in any case.
 """
 
 from __future__ import annotations
@@ -19,11 +20,12 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.work import with_computed
+from ledgerflow.llm.work import saved, with_computed
 from ledgerflow.sources.tables import read_table
 
 LEAST_IMPORTANCE = 0.3
 PRESENTATION_SHARE = 0.1
+ARTICLE_IMPORTANCE = 0.1
 LEAST_PAGES = 4
 # Pages of a host are dealt over so many join keys, so that no task gets them all.
 HOST_PARTS = 64
@@ -146,24 +148,37 @@ class Page(HTMLParser):
         if not self.open[-1].frame:
             self.parts.append(data)
 
-    def features(self) -> Iterator[tuple[int, bool, int]]:
-        """What the page shows at each style node outside of its article, each thing once.
+    def features(self) -> Iterator[tuple[int, int, bool, list[int] | None]]:
+        """What the page shows at each style node, each thing once.
 
-        Triples of node, whether it is content, and a hash: of a text below the
-        node, or of the tags of an element's children.
+        Tuples of node, hash, whether the node lies in an article, and branch. For a
+        text right below the node the branch is None. Each node also has one tuple
+        for its layout, the tags of its children, with the nodes from the root down
+        to it as the branch.
         """
-        seen = {(p, True, xxhash.xxh64_intdigest(b.text) >> 1)
-                for b in self.blocks if not b.article for p in b.paths if p}
-        seen |= {(e.path, False, xxhash.xxh64_intdigest(" ".join(dict.fromkeys(e.children))) >> 1)
-                 for e in self.elements if not (e.frame or e.article)}
-        return iter(seen)
+        texts = {(b.paths[-1], xxhash.xxh64_intdigest(b.text) >> 1, b.article)
+                 for b in self.blocks if b.paths[-1]}
+        yield from ((*t, None) for t in texts)
+        nodes: dict[int, tuple[Element, dict[str, None]]] = {}
+        for e in self.elements:
+            if not e.frame:
+                nodes.setdefault(e.path, (e, {}))[1].update(dict.fromkeys(e.children))
+        for e, tags in nodes.values():
+            yield e.path, xxhash.xxh64_intdigest(" ".join(tags)) >> 1, e.article, [*e.parents, e.path]
 
     def main_text(self, cut: frozenset[int]) -> str:
-        """Blocks of the article, or of all that is left where the page marks no article."""
-        kept = [b for b in self.blocks if b.article]
-        if not kept:
-            kept = [b for b in self.blocks if cut.isdisjoint(b.paths)]
-        return "\n".join(b.text for b in kept)
+        """The blocks that are left without the branches and texts in ``cut``.
+
+        Where most of what is left stands in the page's article, the rest goes too.
+        An article of which nothing is left is a copy of others, not a frame, and is
+        kept.
+        """
+        left = [b for b in self.blocks if cut.isdisjoint(b.paths)
+                and b.paths[-1] ^ xxhash.xxh64_intdigest(b.text) >> 1 not in cut]
+        article = [b for b in left if b.article]
+        if 2 * sum(len(b.text) for b in article) >= sum(len(b.text) for b in left):
+            left = article or [b for b in self.blocks if b.article]
+        return "\n".join(b.text for b in left)
 
 
 def host_of(url: str) -> F.Column:
@@ -173,30 +188,47 @@ def host_of(url: str) -> F.Column:
 
 
 def frame_nodes(pages: DataFrame) -> DataFrame:
-    """Style nodes of low importance: ``host`` and ``cut``, the nodes' hashes.
+    """What has low importance: ``host`` and ``cut``, hashes of style nodes and of texts in them.
 
     ``pages`` has ``host`` and ``html``. The importance of content is 1 less the
-    mean entropy of a node's texts over the pages that have the node: 1 when each
-    text stands on one page, 0 when all pages share them. That of presentation is
-    the entropy of the layouts of its children. Nodes on fewer than
-    ``LEAST_PAGES`` pages are kept. Counts are combined before every shuffle, so
-    a host may hold any share of the pages.
+    mean entropy of the texts in a node's branch over the pages that have the node:
+    1 when each text stands on one page, 0 when all pages share them. That of
+    presentation is the entropy of the layouts of its children. The importance of a
+    single text is the share of its node's pages that lack it. Articles add
+    ``ARTICLE_IMPORTANCE``. Nodes on fewer than ``LEAST_PAGES`` pages are kept.
+
+    Texts are counted at their own node, and only sums go up the branch. Counts are
+    combined before every shuffle, so a host may hold any share of the pages.
     """
     shown = with_computed(
-        pages, ["host"], "shown array<struct<node: long, content: boolean, what: long>>",
-        lambda batch: [[[dict(zip(("node", "content", "what"), f)) for f in Page(h).features()]
+        pages, ["host"],
+        "shown array<struct<node: long, what: long, article: boolean, branch: array<long>>>",
+        lambda batch: [[[dict(zip(("node", "what", "article", "branch"), f)) for f in Page(h).features()]
                         for h in batch.column("html").to_pylist()]])
     counts = shown.select("host", F.explode("shown").alias("f")).groupBy(
-        "host", "f.node", "f.content", "f.what").agg(F.count(F.lit(1)).alias("n"))
-    n = F.col("n")
-    nodes = counts.groupBy("host", "node").agg(
-        F.sum(F.when(~F.col("content"), n)).alias("pages"),
-        F.avg(F.when(F.col("content"), F.ln(n))).alias("shared"),
-        F.sum(F.when(~F.col("content"), n * F.ln(n))).alias("layout"))
+        "host", "f.node", "f.article", "f.branch", "f.what").agg(F.count(F.lit(1)).alias("n"))
+    n, is_text = F.col("n"), F.col("branch").isNull()
+    sums = saved(counts.withColumn("what", F.when(is_text & (n >= LEAST_PAGES), F.col("what"))).groupBy(
+        "host", "node", "article", "branch", "what").agg(
+        F.count(F.lit(1)).alias("kinds"), F.sum("n").alias("n"), F.sum(F.ln("n")).alias("logs"),
+        F.sum(n * F.ln("n")).alias("layout")), "site-styles")
+    nodes = sums.where(~is_text).select("host", "node", "article", "branch", "layout", n.alias("pages"))
+    texts = sums.where(is_text).select("host", "node", "what", "kinds", "logs", "n")
+    shared = texts.groupBy("host", "node").agg(
+        F.sum("kinds").alias("kinds"), F.sum("logs").alias("logs")).join(
+        nodes.select("host", "node", "branch"), ["host", "node"]).select(
+        "host", F.explode("branch").alias("node"), "kinds", "logs").groupBy("host", "node").agg(
+        (F.sum("logs") / F.sum("kinds")).alias("shared"))
+    common = nodes.where(F.col("pages") >= LEAST_PAGES).withColumn(
+        "least", LEAST_IMPORTANCE - F.when(F.col("article"), ARTICLE_IMPORTANCE).otherwise(0))
     spread = F.ln("pages")
     importance = (PRESENTATION_SHARE * (spread - F.col("layout") / F.col("pages"))
                   + (1 - PRESENTATION_SHARE) * (spread - F.col("shared"))) / spread
-    low = nodes.where((F.col("pages") >= LEAST_PAGES) & (importance < LEAST_IMPORTANCE))
+    branches = common.join(shared, ["host", "node"]).where(importance < F.col("least"))
+    repeated = common.join(texts.where("what is not null"), ["host", "node"]).where(
+        1 - n / F.col("pages") < F.col("least"))
+    low = branches.select("host", "node").union(
+        repeated.select("host", F.col("node").bitwiseXOR(F.col("what"))))
     return low.groupBy("host").agg(F.collect_set("node").alias("cut"))
 
 

@@ -183,3 +183,17 @@ def test_frame_of_a_site_is_cut(spark):
 ])
 def test_layout_classes_and_open_heads_hide_no_text(html):
     assert site_style.Page(html).main_text(frozenset()) == "story"
+
+
+def test_site_style_decides_on_pages_with_articles(spark):
+    notice = "<p>Read all our stories every day, wherever you are</p>"
+    pages = {
+        "notice": "<article><h1>title {0}</h1><p>story {0}</p>" + notice + "</article><div>All rights</div>",
+        "teaser": "<div><p>the long main story number {0}</p></div><article><p>read more</p></article>",
+        "copies": "<article><p>one story</p></article><div>All rights</div>",
+    }
+    rows = [(i, f"http://{host}.org/{i}", html.format(i)) for host, html in pages.items() for i in range(12)]
+    made = spark.createDataFrame(rows, "page_id long, url string, html string")
+    found = {(r["url"], r["text"]) for r in site_style.extract_main_text(made).collect()}
+    texts = {"notice": "title {0}\nstory {0}", "teaser": "the long main story number {0}", "copies": "one story"}
+    assert found == {(f"http://{host}.org/{i}", text.format(i)) for host, text in texts.items() for i in range(12)}
