@@ -3,8 +3,9 @@
 The benchmark is the index and every passage of every text is a query. The terms
 are pairs of adjacent words, which tell texts apart far better than single words.
 A term's weight for an item is its BM25 weight divided by the item's score for
-its own text, so scores compare across items: 1 means that all of an item's terms
-are there. Upper bounds let nearly all passages go after adding up one number per
+its own text: 1 means that all of an item's terms are there. Each item is searched
+for at the lowest score with which it can still count as contained, so the search
+loses nothing. Upper bounds let nearly all passages go after adding up one number per
 word; for the rest, posting lists are walked in step and whole blocks of items
 are skipped. Items found are then verified against the passage word by word.
 """
@@ -28,12 +29,13 @@ from pyspark.sql.types import StructType
 from ledgerflow.llm.work import documents, rows_where
 from ledgerflow.sources.tables import read_table
 
-LEAST_SCORE = 0.5
 LEAST_OVERLAP = 0.8
 LEAST_ANSWER = 0.5
 SHINGLE_WORDS = 5
 SHARD_ITEMS = 20_000
 BLOCK = 32
+# Of an item's own threshold; a little less than 1, as sums of weights are rounded.
+LEAST = 1 - 1e-6
 K1, B = 1.2, 0.75
 
 
@@ -57,7 +59,7 @@ class Index:
         self.ids = [i for i, _ in items]
         parts = [tuple(map(words, question_and_answer(t))) for _, t in items]
         texts = [q + a for q, a in parts]
-        self.question = [self.shingles(q) for q, _ in parts]
+        self.question = [self.shingles(q) if len(q) > 1 else set() for q, _ in parts]
         self.answer = [set(a) for _, a in parts]
         self.whole = [self.shingles(t) for t in texts]
         self.longest = max(map(len, texts), default=0)
@@ -65,13 +67,17 @@ class Index:
         terms = [self.terms(t).tolist() for t in texts]
         found = Counter(x for t in terms for x in set(t))
         mean = sum(map(len, terms)) / max(1, len(terms))
+        self.lowest = [1.0] * len(texts)
         postings: defaultdict[int, list[tuple[int, float]]] = defaultdict(list)
         for item, own in enumerate(terms):
             weight = {x: log(1 + (len(terms) - found[x] + 0.5) / (found[x] + 0.5)) * n * (K1 + 1)
                       / (n + K1 * (1 - B + B * len(own) / mean)) for x, n in Counter(own).items()}
             total = sum(weight.values())
+            if weight:
+                ways = [t for t in (texts[item], parts[item][0]) if len(t) > 1]
+                self.lowest[item] = min(self.least_weight(t, weight) for t in ways) / total
             for x, value in weight.items():
-                postings[x].append((item, value / total))
+                postings[x].append((item, value / total / self.lowest[item]))
         self.postings = dict(postings)
         self.highest = {x: max(v for _, v in p) for x, p in postings.items()}
         self.blocks = {x: [(p[min(i + BLOCK, len(p)) - 1][0], max(v for _, v in p[i:i + BLOCK]))
@@ -86,9 +92,27 @@ class Index:
         return np.where((first > 0) & (second > 0), first * (len(self.number) + 1) + second, 0)
 
     @staticmethod
-    def shingles(tokens: list[bytes]) -> set[tuple[bytes, ...]]:
-        return {tuple(tokens[i:i + SHINGLE_WORDS])
-                for i in range(max(1, len(tokens) - SHINGLE_WORDS + 1))} if tokens else set()
+    def shingles(tokens: list[bytes], width: int = SHINGLE_WORDS) -> set[tuple[bytes, ...]]:
+        return {tuple(tokens[i:i + width])
+                for i in range(max(1, len(tokens) - width + 1))} if tokens else set()
+
+    def least_weight(self, tokens: list[bytes], weight: dict[int, float]) -> float:
+        """A weight that every passage with ``LEAST_OVERLAP`` of the tokens' shingles has.
+
+        A term is missing only if all shingles around it are. Without repeated
+        shingles, no more terms than shingles can be missing: each has a shingle that
+        starts or ends with it. A repeated shingle may stand for two. One shingle at
+        least is there as a whole.
+        """
+        width, terms = min(SHINGLE_WORDS, len(tokens)), self.terms(tokens).tolist()
+        places = range(len(tokens) - width + 1)
+        held = {tuple(tokens[i:i + width]): set(terms[i:i + width - 1]) for i in places}
+        missing = int((1 - LEAST_OVERLAP) * len(held) + 1e-9)
+        around = Counter(x for own in held.values() for x in own)
+        lost = sorted((weight[x] for x, n in around.items() if n <= missing), reverse=True)
+        most = missing if len(held) == len(places) else 2 * missing
+        return max(sum(weight[x] for x in around) - sum(lost[:most]),
+                   min(sum(weight[x] for x in own) for own in held.values()))
 
     def search(self, passage: set[int], least: float) -> Iterator[tuple[int, float]]:
         """Items whose score for the passage is at least ``least``, by block-max WAND.
@@ -149,13 +173,19 @@ class Index:
         place = np.searchsorted(self.sorted_terms, terms[known]).clip(max=len(self.bounds) - 1)
         bound[known] = np.where(self.sorted_terms[place] == terms[known], self.bounds[place], 0)
         halves = np.add.reduceat(bound, np.arange(0, len(terms), half))
-        for k in np.flatnonzero(halves + np.append(halves[1:], 0) >= LEAST_SCORE):
+        for k in np.flatnonzero(halves + np.append(halves[1:], 0) >= LEAST):
             span = slice(k * half, (k + 2) * half)
-            passage, shingles = set(tokens[span]), None
-            for item, score in self.search(set(terms[span].tolist()), LEAST_SCORE):
-                shingles = shingles or self.shingles(tokens[span])
-                question, whole = (len(x & shingles) / len(x)
-                                   for x in (self.question[item], self.whole[item]))
+            passage, runs = set(tokens[span]), {}
+
+            def share(part: set[tuple[bytes, ...]]) -> float:
+                width = len(next(iter(part), ()))
+                if width and width not in runs:
+                    runs[width] = self.shingles(tokens[span])
+                return len(part & runs[width]) / len(part) if part else 0.0
+
+            for item, scaled in self.search(set(terms[span].tolist()), LEAST):
+                score = scaled * self.lowest[item]
+                question, whole = share(self.question[item]), share(self.whole[item])
                 answer = self.answer[item]
                 answered = len(answer & passage) / len(answer) if answer else 1.0
                 if whole >= LEAST_OVERLAP or question >= LEAST_OVERLAP and answered >= LEAST_ANSWER:

@@ -110,6 +110,12 @@ def test_search_skips_no_item():
             assert found <= {i for i, s in scores.items() if s > least - 1e-9}
 
 
+def test_reworded_answers_are_found():
+    item = "a b c d e f g h? " + " ".join(f"x{i}" for i in range(20))
+    reworded = "a b c d e f g h? " + " ".join(f"x{i} so" for i in range(19, 8, -1))
+    assert set(decontamination.Index([(0, item)]).leaks(reworded)) == {0}
+
+
 def test_rules_equal_the_plain_patterns():
     draw = random.Random(2)
     parts = ["1", "23", "456", "7890", "@", ".", ".", "-", "+", "a", "b.c", " ", "(", ")", "é", "_",
