@@ -180,7 +180,7 @@ class Index:
             def share(part: set[tuple[bytes, ...]]) -> float:
                 width = len(next(iter(part), ()))
                 if width and width not in runs:
-                    runs[width] = self.shingles(tokens[span])
+                    runs[width] = self.shingles(tokens[span], width)
                 return len(part & runs[width]) / len(part) if part else 0.0
 
             for item, scaled in self.search(set(terms[span].tolist()), LEAST):
@@ -210,8 +210,10 @@ def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     BM25 weight), ``question_overlap`` and ``answer_overlap``, one row for each
     pair and row of ``docs``. An item is contained when a passage has 80% of
     its five-word shingles, or 80% of its question's and half of its answer's
-    words. Null and empty texts and items of a single word are contained in
-    nothing. Repeated items are each reported.
+    words. An item or question of two to four words is one shingle of that length.
+    Null and empty texts and items of a single word are contained in nothing, and a
+    question of a single word counts only as part of its item. Repeated items are
+    each reported.
 
     An index takes at most ``SHARD_ITEMS`` items to the executors. A larger
     benchmark is dealt into that many more indexes, each run over all texts.

@@ -110,10 +110,46 @@ def test_search_skips_no_item():
             assert found <= {i for i, s in scores.items() if s > least - 1e-9}
 
 
-def test_reworded_answers_are_found():
-    item = "a b c d e f g h? " + " ".join(f"x{i}" for i in range(20))
+def contained(item: str, text: str) -> bool:
+    """Whether a text of one passage contains an item, by comparing all their words."""
+    def share(part):
+        width = min(5, len(part))
+        runs = [{tuple(t[i:i + width]) for i in range(len(t) - width + 1)} for t in (part, text.split())]
+        return len(runs[0] & runs[1]) / len(runs[0]) if len(part) > 1 else 0
+
+    question, answer = (x.split() for x in decontamination.question_and_answer(item))
+    answered = len(set(answer) & set(text.split())) / len(set(answer)) if answer else 1
+    return share(question + answer) >= 0.8 or share(question) >= 0.8 and answered >= 0.5
+
+
+@pytest.mark.parametrize("vocabulary", [3, 40, 2000])
+def test_leaks_equal_verification_of_all_items(vocabulary):
+    draw = random.Random(vocabulary)
+
+    def some(least, most):
+        return [f"w{draw.randrange(vocabulary)}" for _ in range(draw.randrange(least, most))]
+
+    items = [" ".join(some(0, 25) + ["why?"] + some(1, 30)) for _ in range(120)]
+    items += [" ".join(some(2, 6)) for _ in range(40)] + [" ".join(some(70, 71))]
+    index, hits = decontamination.Index(list(enumerate(items))), 0
+    for _ in range(400):
+        question, answer = (x.split() for x in decontamination.question_and_answer(draw.choice(items)))
+        kept = draw.sample(answer, draw.randrange(len(answer) + 1))
+        cut = draw.randrange(1 + len(question) // 4)
+        text = " ".join((some(0, 20) + question[cut:] + draw.choice([kept, answer]) + some(0, 20))[:140])
+        expected = {i for i, item in enumerate(items) if contained(item, text)}
+        assert set(index.leaks(text)) == expected
+        hits += len(expected)
+    assert hits > 200
+
+
+def test_short_items_and_reworded_answers_are_found():
+    items = ["name the largest planet", "a b c d e f g h? " + " ".join(f"x{i}" for i in range(20))]
+    index = decontamination.Index(list(enumerate(items)))
+    around = " ".join(f"filler{i}" for i in range(60))
     reworded = "a b c d e f g h? " + " ".join(f"x{i} so" for i in range(19, 8, -1))
-    assert set(decontamination.Index([(0, item)]).leaks(reworded)) == {0}
+    assert set(index.leaks(f"{around} {items[0]} {around}")) == {0}
+    assert set(index.leaks(f"{around} {reworded} {around}")) == {1}
 
 
 def test_rules_equal_the_plain_patterns():
