@@ -78,6 +78,10 @@ def rule_spans(text: str) -> list[Span]:
 
 _CARRIER = re.compile(r"[0-9@]")
 _PIECE = re.compile(r"[0-9]+|[^\W\d_]+|.", re.DOTALL)
+# Digits grouped as in phone and card numbers, and dates, which are neither.
+_GROUPED = re.compile(r"[0-9(][ ().0-9-]+[0-9]")
+_DATE = re.compile(r"(?<![0-9])(?:[12][0-9]{3}([-.])[0-9]{2}\1[0-9]{2}"
+                   r"|[0-9]{2}([-.])[0-9]{2}\2[12][0-9]{3})(?![0-9])")
 
 
 def stretches(text: str) -> Iterator[tuple[int, list[str]]]:
@@ -109,7 +113,8 @@ def stretches(text: str) -> Iterator[tuple[int, list[str]]]:
 def describe(pieces: list[str], i: int, j: int) -> list[int] | None:
     """Features of the candidate ``pieces[i:j]`` as a whole, or None if it can't be personal data.
 
-    Candidates start and end inside no word and hold a digit or an @ sign.
+    Candidates start and end inside no word and hold a digit or an @ sign. Only
+    addresses may hold a date.
     """
     span = pieces[i:j]
     first, last, whole = span[0], span[-1], "".join(span)
@@ -117,6 +122,8 @@ def describe(pieces: list[str], i: int, j: int) -> list[int] | None:
         return None
     digits = [p for p in span if p[0].isdigit()]
     n = sum(map(len, digits))
+    if n >= 8 and "@" not in span and _DATE.search(whole):
+        return None
     letters = sum(p[0].isalpha() for p in span)
     signs = {p for p in span if not p[0].isalnum()}
     before, after = pieces[i - 1] if i else " ", pieces[j] if j < len(pieces) else " "
@@ -198,8 +205,9 @@ class Field:
 def lesson(pieces: list[str], labelled: list[Span]) -> dict[tuple[int, int], int] | None:
     """Labelled spans of a stretch by piece; None if it holds what the rules can't settle.
 
-    Numbers as long as a card's that fail the check digit are left out of the
-    lessons: the rules say nothing about them. So are overlapping spans.
+    Unlabelled numbers as long as a phone's or a card's, in one piece or grouped,
+    are left out of the lessons: the rules say nothing about them. So are
+    overlapping spans.
     """
     edges = np.concatenate([[0], np.cumsum([len(p) for p in pieces])]).tolist()
     gold = {(edges.index(a), edges.index(b)): KINDS.index(k) for a, b, k in labelled
@@ -209,14 +217,27 @@ def lesson(pieces: list[str], labelled: list[Span]) -> dict[tuple[int, int], int
         if any(covered[i:j]) or j - i > LONGEST:
             return None
         covered[i:j] = [True] * (j - i)
-    unsure = any(p[0].isdigit() and 12 <= len(p) <= 19 and not c for p, c in zip(pieces, covered))
+    rest = _DATE.sub("/", "".join("/" if c else p for p, c in zip(pieces, covered)))
+    unsure = (any(9 <= len(m) <= 19 for m in re.findall("[0-9]+", rest))
+              or any(9 <= len(_digits(m)) <= 19 for m in _GROUPED.findall(rest)))
     return None if unsure or len(gold) < len(labelled) else gold
 
 
+def without_plus(pieces: list[str], gold: dict[tuple[int, int], int]
+                 ) -> tuple[list[str], dict[tuple[int, int], int]]:
+    """A lesson's pieces and spans without the plus signs of its phone numbers."""
+    signs = {i for (i, _), kind in gold.items() if KINDS[kind] == "phone"}
+    place = np.cumsum([0] + [i not in signs for i in range(len(pieces))]).tolist()
+    return ([p for i, p in enumerate(pieces) if i not in signs],
+            {(place[i], place[j]): kind for (i, j), kind in gold.items()})
+
+
 def train(texts: list[str], seed: int = 3) -> Field:
     """Fit the weights to the rules' finds by stochastic gradient steps.
 
     ``LESSONS`` stretches of text are enough; those of later texts are not used.
+    A stretch with a phone number is also taught without the plus sign, which the
+    rules need but the number doesn't.
     """
     model, lessons = Field(np.zeros((WIDTH, len(KINDS)))), []
     for text in texts:
@@ -229,6 +250,9 @@ def train(texts: list[str], seed: int = 3) -> Field:
             gold = lesson(pieces, own) if len(pieces) <= 3 * LONGEST else None
             if gold is not None:
                 lessons.append((*model.candidates(pieces), len(pieces), gold))
+                if KINDS.index("phone") in gold.values():
+                    plain, moved = without_plus(pieces, gold)
+                    lessons.append((*model.candidates(plain), len(plain), moved))
     weights, power = np.zeros((WIDTH, len(KINDS))), np.full((WIDTH, len(KINDS)), 1e-6)
     weights[0] = -1  # without lessons nothing is personal data
     draw = np.random.default_rng(seed)

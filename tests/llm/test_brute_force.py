@@ -177,6 +177,18 @@ def test_model_adds_cards_with_a_wrong_digit():
     assert personal_data.all_spans(text, personal_data.train(texts), []) == [(5, 21, "card")]
 
 
+def test_model_adds_phones_without_a_plus_sign():
+    # Numbers and addresses are made up for this test.
+    texts = [f"pay 4111111111111111 to a{i}@b.org from 10.0.0.{i} or call +1 (555) 010-{1000 + i} soon"
+             for i in range(60)] + [f"key {i}f3a9 and a year like {1900 + i}" for i in range(60)]
+    texts += [f"or +1-555-010-{1000 + i}" for i in range(60)]
+    texts += [f"or call (555) 010-{1000 + i} on 2024-01-{10 + i % 20} at 10:30" for i in range(300)]
+    model = personal_data.train(texts)
+    for number in ("(555) 010-1234", "555-010-1234", "1 (555) 010-7777"):
+        assert personal_data.all_spans(f"please call {number}, thanks", model, []) == [(12, 12 + len(number), "phone")]
+    assert personal_data.all_spans("on 2024-01-15 at 10:30 or 2024-01-16 10:30", model, []) == []
+
+
 @pytest.mark.parametrize("count", [1, 700])
 def test_top_k_equals_sorting_all_scores(spark, monkeypatch, count):
     monkeypatch.setattr(exact_search, "CELL_CANDIDATES", 200)
