@@ -14,7 +14,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.work import WORD, documents, saved
+from ledgerflow.llm.work import WORD, documents, numbered, saved
 
 WEIGHTS = (5, 2, 1)
 MAX_REPEATS = 3
@@ -58,21 +58,21 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS,
 
 
 def fair_queue(docs: DataFrame, size: Column, weights: tuple[int, ...] = WEIGHTS,
-               max_repeats: int = MAX_REPEATS, seed: int = 17) -> DataFrame:
+               max_repeats: int = MAX_REPEATS, seed: int = 17, keep: tuple[str, ...] = ()) -> DataFrame:
     """How often the mix takes each document, and when.
 
     ``docs`` has ``doc_id`` and ``source``; ``size`` gives a document's words.
     Returns one row per row of ``docs``: ``doc_id``, ``source``, ``size``,
     ``source_size``, ``target``, ``period`` (finish times between two plays of
     the source), ``finish`` (of the first play) and ``plays`` (0 to
-    ``max_repeats``). Rows without words are never played. A null source is a
+    ``max_repeats``), and the columns ``keep`` of ``docs``. Rows without words are never played. A null source is a
     source of its own. The same rows and seed give the same mix, however Spark
     splits them; equal rows are interchangeable. An empty table gives no rows.
 
     Running sums go by slices of the random order, so a source with a large
     share of the rows is spread over many tasks.
     """
-    sizes = saved(docs.select("doc_id", "source", size.cast("long").alias("size")), "mix-sizes")
+    sizes = saved(docs.select("doc_id", "source", size.cast("long").alias("size"), *keep), "mix-sizes")
     targets = source_targets(sizes, weights, max_repeats)
     rows, budget = sizes.agg(F.count(F.lit(1)), F.coalesce(F.sum("size"), F.lit(0))).first()
     slices = 64 + math.ceil(rows / SLICE_ROWS)
@@ -90,7 +90,7 @@ def fair_queue(docs: DataFrame, size: Column, weights: tuple[int, ...] = WEIGHTS
         offsets, F.col("source").eqNullSafe(F.col("s")) & (F.col("slice") == F.col("l")))
     share = F.when(F.col("target") > 0, F.col("target"))
     queued = saved(sent.select(
-        "doc_id", "source", "size", "source_size", "target",
+        "doc_id", "source", "size", "source_size", "target", *keep,
         (F.col("source_size") / share).alias("period"),
         ((F.col("before") + F.col("sent")) / share).alias("finish")), "mix-queue")
     played = (F.col("finish") + F.col("play") * F.col("period")).alias("at")
@@ -131,16 +131,13 @@ def _cut(plays: DataFrame, budget: int, slices: int) -> Column:
 def mixed(docs: DataFrame, size: Column, **options) -> DataFrame:
     """The rows of ``docs`` as the mix plays them: repeated, and in order of finish time.
 
-    ``doc_id`` must be unique and not null.
+    Each row is played on its own, also where ``doc_id`` is null or repeated.
     """
-    queue = fair_queue(docs, size, **options).where("plays > 0").select(
-        F.col("doc_id").alias("_id"), "finish", "period",
-        F.explode(F.sequence(F.lit(0), F.col("plays") - 1)).alias("_play"))
-    at = F.col("finish") + F.col("_play") * F.col("period")
-    rows = queue.select("_id", at.alias("_at"))
-    return docs.join(rows, docs["doc_id"] == rows["_id"]).orderBy(
-        rows["_at"], rows["_id"]).select(
-        *[docs[c] for c in docs.columns])
+    rows = numbered(docs, "doc_id", "source", size.alias("words"))
+    queue = fair_queue(rows, F.col("words"), keep=("key",), **options).where("plays > 0").select(
+        "key", "finish", "period", F.explode(F.sequence(F.lit(0), F.col("plays") - 1)).alias("play"))
+    plays = queue.select("key", (F.col("finish") + F.col("play") * F.col("period")).alias("at"))
+    return rows.join(plays, "key").orderBy("at", "doc_id", "key").select("row.*")
 
 
 def mix_documents(spark: SparkSession, data_dir: str) -> DataFrame:

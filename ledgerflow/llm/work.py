@@ -35,6 +35,15 @@ def saved(df: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def numbered(df: DataFrame, *columns: str | Column) -> DataFrame:
+    """The rows of ``df`` as ``row``, a number of their own as ``key``, and ``columns``.
+
+    They are written once, so a row keeps its number however often it is read.
+    """
+    return saved(df.select(F.struct(*[df[c] for c in df.columns]).alias("row"),
+                           F.monotonically_increasing_id().alias("key"), *columns), "numbered-rows")
+
+
 def shuffle_width(spark: SparkSession) -> int:
     """Number of shuffle partitions the session is set to, which follows the input's size."""
     return max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))

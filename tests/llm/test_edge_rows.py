@@ -125,6 +125,20 @@ def test_revisits(spark):
     assert revisits.resolve_revisits(captures.limit(0)).collect() == []
 
 
+def test_null_and_repeated_ids_keep_their_rows(spark):
+    story = "one story of more than five words {}"
+    rows = [(None, story.format("a"), "s"), (None, story.format("b") * 2, "s"), (1, story.format("c") * 3, "s"),
+            (1, story.format("c") * 3, "s"), (1, "other words under the same id as before", "s"),
+            (2, "other words under the same id as before", "s"), (0, "other words under the same id as before", "s")]
+    docs = table(spark, rows, "doc_id long, text string, source string")
+    kept = jaccard_forest.one_of_each(docs)
+    expected = sorted([rows[0], rows[1], rows[2], rows[6]], key=str)
+    assert sorted((tuple(r)[:3] for r in kept.collect()), key=str) == expected
+    mixed = fair_queue.mixed(docs, fair_queue.word_count(F.col("text")))
+    # One source fills the whole budget once, so every row is played once.
+    assert sorted((tuple(r)[:3] for r in mixed.collect()), key=str) == sorted(rows, key=str)
+
+
 def test_pipeline_stages_keep_the_columns(spark, docs, labels, items, out_dir):
     labels.write.parquet(f"{out_dir}/labels.parquet")
     items.write.parquet(f"{out_dir}/benchmark.parquet")
