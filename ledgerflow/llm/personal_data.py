@@ -26,6 +26,7 @@ KINDS = ("email", "ip", "card", "phone")
 SAMPLE_TEXTS = 15_000
 LESSONS = 2500
 LONGEST = 20
+SLICE = 2000
 EPOCHS = 12
 
 Span = tuple[int, int, str]
@@ -66,7 +67,8 @@ def rule_spans(text: str) -> list[Span]:
     """Spans of the fixed forms, by start and then by kind; kinds may overlap."""
     found = list(emails(text))
     found += [(*m.span(), "ip") for m in _IP.finditer(text)
-              if all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in m[0].split("."))]
+              if all(len(p) <= 3 and int(p or 0) <= 255 for p in
+                     (part.lstrip("0") for part in m[0].split(".")))]
     for m in _CARD.finditer(text):
         if 12 <= len(digits := _digits(m[0])) <= 19 and luhn(digits):
             found.append((*m.span(), "card"))
@@ -148,9 +150,11 @@ class Field:
 
     weights: np.ndarray
 
-    def candidates(self, pieces: list[str]) -> tuple[list[tuple[int, int]], np.ndarray]:
+    def candidates(self, pieces: list[str], start: int = 0, stop: int | None = None
+                   ) -> tuple[list[tuple[int, int]], np.ndarray]:
+        """Candidates that begin at the pieces from ``start`` to ``stop``, with their features."""
         spans, rows = [], []
-        for i in range(len(pieces)):
+        for i in range(start, len(pieces) if stop is None else min(stop, len(pieces))):
             for j in range(i + 1, min(i + LONGEST, len(pieces)) + 1):
                 if (row := describe(pieces, i, j)) is not None:
                     spans.append((i, j))
@@ -158,25 +162,39 @@ class Field:
         return spans, np.array(rows, float).reshape(-1, WIDTH)
 
     def best(self, pieces: list[str]) -> list[tuple[int, int, str]]:
-        """The spans and kinds with the highest total score."""
-        spans, rows = self.candidates(pieces)
-        scores = rows @ self.weights
-        kind, value = scores.argmax(axis=1), scores.max(axis=1)
-        ending: dict[int, list[int]] = {}
-        for k in np.flatnonzero(value > 0).tolist():
-            ending.setdefault(spans[k][1], []).append(k)
-        total, chosen = [0.0] * (len(pieces) + 1), [None] * (len(pieces) + 1)
-        for j in range(1, len(pieces) + 1):
-            total[j] = total[j - 1]
-            for k in ending.get(j, ()):
-                if (score := total[spans[k][0]] + value[k]) > total[j]:
-                    total[j], chosen[j] = score, k
-        found, j = [], len(pieces)
+        """The spans and kinds with the highest total score.
+
+        Candidates are scored ``SLICE`` starts at a time, and only the best one up to
+        each piece is kept, so a long table of numbers needs little more than its text.
+        """
+        size = len(pieces)
+        total, chosen = [0.0] + [None] * size, [None] * (size + 1)
+        reached = 0.0
+        for start in range(0, size, SLICE):
+            spans, rows = self.candidates(pieces, start, start + SLICE)
+            scores = rows @ self.weights
+            kind, value = scores.argmax(axis=1), scores.max(axis=1)
+            beginning: dict[int, list[int]] = {}
+            for k in np.flatnonzero(value > 0).tolist():
+                beginning.setdefault(spans[k][0], []).append(k)
+            for i in range(start, min(start + SLICE, size)):
+                if total[i] is None or total[i] < reached:
+                    total[i], chosen[i] = reached, None
+                reached = total[i]
+                for k in beginning.get(i, ()):
+                    j = spans[k][1]
+                    if (score := reached + value[k]) > (total[j] or 0.0):
+                        total[j], chosen[j] = score, (i, KINDS[kind[k]])
+        if total[size] is None or total[size] < reached:
+            chosen[size] = None
+        found, j = [], size
         while j:
-            k = chosen[j]
-            if k is not None:
-                found.append((*spans[k], KINDS[kind[k]]))
-            j = j - 1 if k is None else spans[k][0]
+            if chosen[j] is not None:
+                i, name = chosen[j]
+                found.append((i, j, name))
+                j = i
+            else:
+                j -= 1
         return found[::-1]
 
     def gradient(self, spans: list[tuple[int, int]], rows: np.ndarray, size: int,

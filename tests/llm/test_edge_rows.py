@@ -22,7 +22,8 @@ from ledgerflow.llm import (
 # Made up for these tests: nulls, blanks, a repeated text, one very long word,
 # characters beyond the first plane and a control character.
 TEXTS = [None, "", "  \n\t ", "same words in both rows here", "same words in both rows here",
-         "x" * 50_000, "word " * 30_000, "🙂 é\x00   42", "1" * 20_000, "@" * 500, "+1" * 500]
+         "x" * 50_000, "word " * 30_000, "🙂 é\x00   42", "1" * 20_000, "@" * 500, "+1" * 500,
+         "0" * 5000 + ".1.1.1", "12 3.4 (5) " * 3000]
 EXTRA = ("score", "class_id", "x", "size", "target", "finish", "same", "copies", "text_", "_id", "_at",
          "plays", "item_id", "component", "node", "shown", "host", "cut", "part", "kind", "draw")
 
