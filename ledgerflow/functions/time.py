@@ -42,9 +42,16 @@ _EPOCH = "1970-01-01 00:00:00"
 def epoch_micros(ts: Column | str) -> Column:
     """Microseconds from 1970-01-01 00:00:00 to a ``timestamp_ntz`` value, ignoring time zones.
 
-    Differences of these numbers are wall-clock differences whatever the
-    session time zone (a cast to the zoned timestamp type would shift values
-    around daylight-saving changes).
+    Differences of these numbers are wall-clock differences whatever the session time
+    zone. The parts are read one by one, because casts to the zoned timestamp type and
+    ``timestamp_diff`` move times that a daylight-saving change skips.
     """
     ts = F.col(ts) if isinstance(ts, str) else ts
-    return F.timestamp_diff("MICROSECOND", F.lit(_EPOCH).cast("timestamp_ntz"), ts)
+    seconds = F.unix_date(F.to_date(ts)) * F.lit(86_400).cast("long") + F.hour(ts) * 3600 + F.minute(ts) * 60
+    return seconds * 1_000_000 + (F.extract(F.lit("SECOND"), ts) * 1_000_000).cast("long")
+
+
+def hours_from_epoch(hours: Column | str) -> Column:
+    """The ``timestamp_ntz`` that many hours (int) after 1970-01-01 00:00:00, ignoring time zones."""
+    hours = F.col(hours) if isinstance(hours, str) else hours
+    return F.lit(_EPOCH).cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), hours)

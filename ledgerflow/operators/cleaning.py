@@ -208,36 +208,58 @@ def drop_counts(raw: DataFrame, amount_rule: str = "reference", fmt: str | None
     )
 
 
+KEPT = "kept"
+
+
+def labelled(raw: DataFrame, amount_rule: str = "reference", fmt: str | None = None) -> DataFrame:
+    """Every raw row after parsing, with what cleaning does with it.
+
+    Adds ``timestamp_text`` (the time as delivered), ``kept_seq`` (the surviving row of the
+    transaction id, if any) and ``outcome``: ``kept``, ``null_key``, ``amount`` or ``duplicate``.
+    The surviving sequence per id comes from a partially aggregated ``min`` and is
+    joined back on the id.
+    """
+    parsed = parse_rows(raw.withColumn("timestamp_text", F.col("timestamp").cast("string")), fmt)
+    applies = amount_rule == "row" or amount_rule_applies(raw, fmt)
+    passes = F.coalesce(F.col("amount_ngn") > 0, F.lit(False)) if applies else F.lit(True)
+    kept = parsed.filter(key_present() & passes).groupBy(KEY).agg(F.min(SEQ).alias("kept_seq"))
+    outcome = (F.when(~key_present(), "null_key").when(~passes, "amount")
+               .when(F.col(SEQ) != F.col("kept_seq"), "duplicate").otherwise(KEPT))
+    return parsed.join(kept, KEY, "left").select(*parsed.columns, "kept_seq", outcome.alias("outcome"))
+
+
+def kept_rows(rows: DataFrame) -> DataFrame:
+    """The clean table from the rows of :func:`labelled`."""
+    return finish(rows.filter(F.col("outcome") == KEPT).drop("timestamp_text", "kept_seq", "outcome"))
+
+
+def rejected_rows(rows: DataFrame) -> DataFrame:
+    """The quarantine table from the rows of :func:`labelled`."""
+    return rows.filter(F.col("outcome") != KEPT).select(
+        F.col(SEQ).cast("bigint").alias(SEQ), KEY, "timestamp_text", F.col("outcome").alias("reason"),
+        F.when(F.col("outcome") == "duplicate", F.col("kept_seq")).cast("bigint").alias("kept_seq"))
+
+
+def outcome_counts(rows: DataFrame, raw_columns: int) -> DataFrame:
+    """The row accounting of :func:`drop_counts` from the rows of :func:`labelled`."""
+    outcome = F.col("outcome")
+    return rows.agg(
+        F.count(F.lit(1)).alias("raw_rows"), F.lit(raw_columns).alias("raw_columns"),
+        (F.count_if(F.col(KEY).isNull()) + F.count_if(F.col("timestamp").isNull())).alias("null_key_values"),
+        F.count_if(outcome != "null_key").alias("after_null_filter"),
+        F.count_if((outcome == "amount") & (F.col("amount_ngn") <= 0)).alias("non_positive_amounts"),
+        F.count_if(outcome.isin(KEPT, "duplicate")).alias("after_amount_filter"),
+        F.count_if(outcome == "duplicate").alias("duplicates"),
+        F.count_if(outcome == KEPT).alias("clean_rows"))
+
+
 def quarantine(raw: DataFrame, amount_rule: str = "reference", fmt: str | None = None) -> DataFrame:
     """Every raw row that :func:`clean` drops, with the step that dropped it.
 
     ``reason`` is ``null_key``, ``amount`` or ``duplicate``; ``kept_seq`` is the
-    surviving row of a duplicate. The surviving sequence per id comes from a
-    partially aggregated ``min`` and is joined back on the id.
+    surviving row of a duplicate.
     """
-    parsed = parse_rows(raw.withColumn("timestamp_text", F.col("timestamp").cast("string")), fmt)
-    keyed = drop_null_keys(parsed)
-    if amount_rule == "row":
-        applies = True
-    else:
-        applies = amount_rule_applies(raw, fmt)
-    passes_amount = (F.col("amount_ngn") > 0) if applies else F.lit(True)
-    kept = (keyed.filter(passes_amount).groupBy(KEY)
-            .agg(F.min(SEQ).alias("_lf_kept")))
-    reason = (F.when(F.col(KEY).isNull() | F.col("timestamp").isNull(), F.lit("null_key"))
-              .when(~F.coalesce(passes_amount, F.lit(False)), F.lit("amount"))
-              .when(F.col(SEQ) != F.col("_lf_kept"), F.lit("duplicate")))
-    tagged = (parsed.select(SEQ, KEY, "timestamp", "timestamp_text", "amount_ngn")
-              .join(kept, KEY, "left")
-              .withColumn("reason", reason)
-              .filter(F.col("reason").isNotNull()))
-    return tagged.select(
-        F.col(SEQ).cast("bigint").alias(SEQ),
-        F.col(KEY),
-        F.col("timestamp_text"),
-        F.col("reason"),
-        F.when(F.col("reason") == "duplicate", F.col("_lf_kept")).cast("bigint").alias("kept_seq"),
-    )
+    return rejected_rows(labelled(raw, amount_rule, fmt))
 
 
 # DuckDB SQL stating what clean() returns, over a view named raw_transactions.

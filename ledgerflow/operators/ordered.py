@@ -51,11 +51,11 @@ def running_max_before(df: DataFrame, seq: str, value: str, out: str,
 
 
 def dense_ids(df: DataFrame, order: str, id_col: str, start: int | Column = 1,
-              target_rows: int = 1_000_000) -> DataFrame:
+              target_rows: int = 1_000_000, ties: tuple[str, ...] = ()) -> DataFrame:
     """Number rows ``start, start+1, ...`` without gaps in ascending ``order``.
 
-    ``order`` must be unique and non-null (for example each group's first
-    ``_ingest_seq``). ``start`` may be a literal or a one-value column
+    ``order`` must be non-null and, with ``ties`` behind it, unique (for example each
+    group's first ``_ingest_seq``). ``start`` may be a literal or a one-value column
     expression already joined onto ``df``.
     """
     bucketed, _ = add_buckets(df, order, target_rows)
@@ -65,7 +65,7 @@ def dense_ids(df: DataFrame, order: str, id_col: str, start: int | Column = 1,
         F.coalesce(F.sum("_lf_n").over(
             Window.orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)),
             F.lit(0)).alias("_lf_offset"))
-    local = F.row_number().over(Window.partitionBy(BUCKET).orderBy(order))
+    local = F.row_number().over(Window.partitionBy(BUCKET).orderBy(order, *ties))
     base = start if isinstance(start, Column) else F.lit(start)
     joined = bucketed.join(offsets, BUCKET, "left")
     return joined.withColumn(

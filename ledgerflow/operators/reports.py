@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.money import expected_balance, round_even
-from ledgerflow.functions.time import epoch_micros
+from ledgerflow.functions.time import epoch_micros, hours_from_epoch
 from ledgerflow.operators.cleaning import CLEAN_CTE as _C
 
 AMOUNT = "amount_ngn"
@@ -413,18 +413,18 @@ def merchant_fraud_velocity(clean: DataFrame, hours: int = 24) -> DataFrame:
     handle at most one row per hour however busy the merchant is.
     """
     merchant = ["merchant_name", "merchant_category_code"]
-    hour = F.date_trunc("hour", "timestamp").cast("timestamp_ntz")
+    hour = F.floor(epoch_micros("timestamp") / F.lit(3_600_000_000)).cast("int")
     hourly = clean.filter(F.col("merchant_name").isNotNull()).groupBy(
-        *merchant, hour.alias("hour_start")).agg(
+        *merchant, hour.alias("_hour")).agg(
         F.count(F.lit(1)).alias("rows"), fraud_count().cast("bigint").alias("fraud_rows"),
         F.count("fraud_flag").alias("_labelled"))
-    at = F.floor(epoch_micros("hour_start") / F.lit(3_600_000_000))
     recent = Window.partitionBy(*merchant).orderBy("_hour").rangeBetween(1 - hours, 0)
-    summed = hourly.withColumn("_hour", at).withColumns({
+    summed = hourly.withColumns({
         "labelled_rows_24h": F.sum("_labelled").over(recent),
         "fraud_rows_24h": F.sum("fraud_rows").over(recent)})
     rate = F.when(F.col("labelled_rows_24h") > 0, F.col("fraud_rows_24h") / F.col("labelled_rows_24h"))
-    return summed.withColumn("fraud_rate_24h", rate).drop("_hour", "_labelled")
+    return summed.select(*merchant, hours_from_epoch("_hour").alias("hour_start"), "rows", "fraud_rows",
+                         "labelled_rows_24h", "fraud_rows_24h", rate.alias("fraud_rate_24h"))
 
 
 def restated_reports(before: DataFrame, after: DataFrame) -> DataFrame:

@@ -98,15 +98,17 @@ def fact_rows(clean: DataFrame, merchants: DataFrame, locations: DataFrame) -> D
     return with_ids.select(*FACT_COLUMNS)
 
 
-def conform(df: DataFrame, table: str) -> DataFrame:
+def conform(df: DataFrame, table: str, *others: str) -> DataFrame:
     """Cast to the warehouse column types (money to decimal(14,2), flags to boolean).
 
+    ``others`` are kept behind the table's own columns as they are.
+
     Run the conformance checks first: a value that does not fit raises here.
     """
     out = []
     for name, sql_type in WAREHOUSE_DDL[table]:
         out.append(F.col(name).cast(spark_type(sql_type)).alias(name))
-    return df.select(*out)
+    return df.select(*out, *others)
 
 
 def fact_transactions(clean: DataFrame, merchants: DataFrame | None = None,

@@ -28,12 +28,6 @@ def table_counts(target) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), parts)
 
 
-def _assert_fact_rows(rows: int, expected: int) -> None:
-    if rows != expected:
-        raise V.WarehouseValidationError(
-            f"fact_transactions holds {rows} rows, the clean table {expected}")
-
-
 def load_warehouse_into(spark: SparkSession, clean: DataFrame, target, stage_dir: str) -> DataFrame:
     """Validate and rebuild the warehouse from ``clean``; return the table counts.
 
@@ -42,7 +36,8 @@ def load_warehouse_into(spark: SparkSession, clean: DataFrame, target, stage_dir
     The five tables are staged once as Parquet, the fact joined to the staged
     dimensions, so that nothing is computed twice. They are checked, converted to the
     warehouse types and only then written to ``target``, parents first.
-    The fact must hold as many rows as the clean table, before and after writing.
+    The fact must hold as many rows as the clean table, before and after writing; a
+    load that fails leaves the earlier warehouse as it was.
     """
     staged: dict[str, DataFrame] = {}
 
@@ -58,13 +53,12 @@ def load_warehouse_into(spark: SparkSession, clean: DataFrame, target, stage_dir
     stage("fact_transactions", W.fact_rows(clean, staged["dim_merchant"], staged["dim_location"]))
     V.assert_loadable(staged)
     expected = clean.count()
-    _assert_fact_rows(staged["fact_transactions"].count(), expected)
-    target.replace({name: W.conform(df, name) for name, df in staged.items()})
+    V.assert_fact_rows(staged["fact_transactions"].count(), expected)
+    target.replace({name: W.conform(df, name) for name, df in staged.items()}, expected)
     S.remove_own_folder(spark, stage_dir)
     counts = table_counts(target)
     rows = {r["tbl"]: r["cnt"] for r in counts.collect()}
     log.info("warehouse loaded: %s", rows)
-    _assert_fact_rows(rows["fact_transactions"], expected)
     return spark.createDataFrame(list(rows.items()), counts.schema)
 
 
@@ -96,9 +90,8 @@ def load_warehouse_jdbc_into(spark: SparkSession, clean: DataFrame, url: str,
 def load_warehouse_jdbc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load into a database over JDBC; here an in-process database serves as the target.
 
-    Spark binds null strings for this database as CLOB values, which it will
-    not store in VARCHAR columns, so its string columns are declared CLOB; the
-    declared widths are still enforced by the conformance check before loading.
+    It takes Spark's null texts only as CLOB, so that is the type of the staging
+    tables' text columns; the warehouse tables have the declared types.
     """
     return load_warehouse_jdbc_into(
         spark, clean_snapshot_table(spark, data_dir), in_process_database_url(),
@@ -143,7 +136,8 @@ def reconcile(clean: DataFrame, fact: DataFrame) -> DataFrame:
     def measures(df: DataFrame, failed) -> DataFrame:
         return df.agg(
             F.count(F.lit(1)).cast("double").alias("rows"),
-            F.coalesce(F.sum(F.col("amount_ngn").cast("double")), F.lit(0.0)).alias("amount_sum"),
+            # Added as decimals, so that large totals keep their kobo whatever the order of rows.
+            F.coalesce(F.sum(F.col("amount_ngn").cast("decimal(14,2)")).cast("double"), F.lit(0.0)).alias("amount_sum"),
             F.count_if(F.col("fraud_flag")).cast("double").alias("fraud_rows"),
             F.count_if(failed).cast("double").alias("integrity_failures"),
             F.count_distinct("account_id").cast("double").alias("accounts"))
@@ -205,6 +199,35 @@ def consolidate_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
     return merge_doubles(merchants, locations, fact, new_run_dir(spark, "consolidated"))
 
 
+def publish_merged(warehouse: ParquetWarehouse) -> int:
+    """Merge double merchants and locations of the current version and publish the result."""
+    spark, now = warehouse.spark, warehouse.at()
+    out = new_run_dir(spark, "consolidated")
+    merge_doubles(now.read("dim_merchant"), now.read("dim_location"), now.read("fact_transactions"), out)
+    merged = {t: S.read_snapshot(spark, f"{out}/{t}") for t in ("dim_merchant", "dim_location", "fact_transactions")}
+    unchanged = {t: now.read(t) for t in ("dim_customer", "dim_account")}
+    return warehouse.publish(unchanged | merged, now.read("fact_transactions").count())
+
+
+def version_counts(warehouse: ParquetWarehouse) -> DataFrame:
+    """Row count of every table in every version, and whether readers see that version now."""
+    current = warehouse.current()
+    return reduce(DataFrame.union, [
+        table_counts(warehouse.at(v)).select(F.lit(v).alias("version"), "tbl", "cnt",
+                                             F.lit(v == current).alias("is_current"))
+        for v in warehouse.versions()])
+
+
+def warehouse_rollback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the loaded warehouse, then one with merged dimensions, and take the second back."""
+    root = new_run_dir(spark, "warehouse")
+    load_warehouse_parquet(spark, clean_snapshot_table(spark, data_dir), root)
+    warehouse = ParquetWarehouse(spark, root)
+    publish_merged(warehouse)
+    warehouse.take_back()
+    return version_counts(warehouse)
+
+
 def merchant_dim_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     registry = read_table(spark, data_dir, "merchant_registry")
     out = W.extend_dimension(registry, clean_table(spark, data_dir), W.MERCHANT_KEYS, "merchant_id")

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -79,9 +80,32 @@ def publish(spark: SparkSession, df: DataFrame, building: str, path: str,
     if path_exists(spark, path):
         return
     write_snapshot(df, building, partition_by)
-    fs, source = _fs_and_path(spark, building)
-    if not fs.rename(source, _fs_and_path(spark, path)[1]):
-        raise OSError(f"could not move {building} to {path}")
+    move_folder(spark, building, path)
+
+
+def move_folder(spark: SparkSession, source: str, path: str) -> None:
+    """Rename a folder in one step."""
+    fs, from_path = _fs_and_path(spark, source)
+    if not fs.rename(from_path, _fs_and_path(spark, path)[1]):
+        raise OSError(f"could not move {source} to {path}")
+
+
+def list_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders in ``path``; none when it doesn't exist."""
+    fs, hpath = _fs_and_path(spark, path)
+    return [f.getPath().getName() for f in fs.listStatus(hpath)] if fs.exists(hpath) else []
+
+
+def create_marker(spark: SparkSession, path: str) -> bool:
+    """Create an empty file; False when it is there already. Of several callers one succeeds."""
+    fs, hpath = _fs_and_path(spark, path)
+    try:
+        fs.create(hpath, False).close()
+        return True
+    except Py4JJavaError:
+        if fs.exists(hpath):
+            return False
+        raise
 
 
 def remove_own_folder(spark: SparkSession, path: str) -> None:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.money import round_even
@@ -11,6 +12,8 @@ from ledgerflow.functions.text import clean_category, clean_code, blank_to_unkno
 from ledgerflow.functions.time import parse_timestamp
 from ledgerflow.operators import cleaning as C
 from ledgerflow.operators import warehouse as W
+from ledgerflow.plans.ingest import clean_snapshot
+from ledgerflow.sources.tables import read_raw
 from tests.edge_rows import edge_frame
 
 
@@ -104,3 +107,16 @@ def test_scalar_rules(spark):
                                       dt.datetime(2024, 1, 1)]
     assert [r["r"] for r in out] == [1.01, 2.68, 0.12, -1.0]
     assert df.select(F.lit(1)).count() == 4
+
+
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+@pytest.mark.parametrize("rule", ["reference", "row"])
+def test_written_rows_account_for_every_raw_row(spark, request, out_dir, which, rule):
+    raw = read_raw(spark, request.getfixturevalue(which))
+    result = clean_snapshot(spark, raw, out_dir, rule)
+    assert result.counts.collect() == C.drop_counts(raw, rule).collect()
+    wanted = C.clean(raw, rule)
+    assert result.clean.columns == wanted.columns
+    assert result.clean.exceptAll(wanted).isEmpty() and wanted.exceptAll(result.clean).isEmpty()
+    seqs = result.clean.select("_ingest_seq").union(result.quarantine.select("_ingest_seq"))
+    assert seqs.exceptAll(raw.select("_ingest_seq")).isEmpty() and seqs.count() == raw.count()

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerflow.operators import cleaning as C
 from ledgerflow.operators import reports as R
@@ -77,3 +78,18 @@ def test_restated_reports_hold_both_sides(spark, small_dir):
         for r in side:
             row = found[r["report"], r["label"]]
             assert (row[f"rows_{suffix}"], row[f"position_{suffix}"]) == (r["rows"], r["position"])
+
+
+def test_merchant_hours_ignore_the_time_zone(spark):
+    # In Los Angeles 02:00 to 03:00 of this night doesn't exist, and 01:00 to 02:00 of the other comes twice.
+    times = ["2024-03-10 01:30:00", "2024-03-10 02:30:00", "2024-03-10 03:30:00", "2024-11-03 01:10:00",
+             "2024-11-03 02:10:00"]
+    rows = spark.createDataFrame([("m", "1", t, True) for t in times],
+                                 "merchant_name string, merchant_category_code string, t string, fraud_flag boolean")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        found = R.merchant_fraud_velocity(rows.withColumn("timestamp", F.col("t").cast("timestamp_ntz")))
+        hours = sorted((str(r["hour_start"]), r["rows"], r["fraud_rows_24h"]) for r in found.collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert hours == [(t[:14] + "00:00", 1, n) for t, n in zip(times, (1, 2, 3, 1, 2))]
