@@ -74,6 +74,18 @@ def upsert(current: DataFrame, winners: DataFrame) -> DataFrame:
     return old.join(new, KEY, "full_outer").select(KEY, row.alias("_lf_row")).select(KEY, "_lf_row.*")
 
 
+def signed_changes(current: DataFrame, winners: DataFrame) -> DataFrame:
+    """The rows that :func:`upsert` takes out of ``current`` (``sign`` -1) and puts in (1)."""
+    columns = F.struct(*[c for c in UPSERT_COLUMNS if c != KEY])
+    old = as_upsert_table(current).select(KEY, columns.alias("_lf_old"))
+    both = winners.select(KEY, columns.alias("_lf_new")).join(old, KEY, "left")
+    old_at, new_at = F.col("_lf_old.delivered_at"), F.col("_lf_new.delivered_at")
+    sides = F.array(*[F.struct(F.lit(sign).alias("sign"), F.col(row).alias("row"))
+                      for sign, row in ((-1, "_lf_old"), (1, "_lf_new"))])
+    return both.filter(old_at.isNull() | (new_at > old_at)).select(KEY, F.explode(sides).alias("side")).filter(
+        F.col("side.row").isNotNull()).select(KEY, "side.sign", "side.row.*")
+
+
 def incremental_upsert(clean: DataFrame, late: DataFrame) -> DataFrame:
     return upsert(clean, winning_records(late))
 

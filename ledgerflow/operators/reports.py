@@ -125,6 +125,14 @@ REPORT_NAMES = (
 )
 
 
+REPORT_FIELDS = ("transaction_type", "status", "channel", "location_state", "merchant_name",
+                 "balance_integrity_ok")
+
+
+def _report_value(name: str) -> Column:
+    return F.col(name).cast("string") if name == "balance_integrity_ok" else F.col(name)
+
+
 def transaction_reports(clean: DataFrame, k: int = 10, checkpoint: bool = True) -> DataFrame:
     """The eight reports as one tagged table, from a single pass over ``clean``.
 
@@ -134,17 +142,9 @@ def transaction_reports(clean: DataFrame, k: int = 10, checkpoint: bool = True)
     read it instead of each recomputing the aggregation; this needs the
     session's checkpoint folder and runs the aggregation when called.
     """
-    keys = {
-        "transaction_type": F.col("transaction_type"),
-        "status": F.col("status"),
-        "channel": F.col("channel"),
-        "location_state": F.col("location_state"),
-        "merchant_name": F.col("merchant_name"),
-        "balance_integrity_ok": F.col("balance_integrity_ok").cast("string"),
-    }
-    staged = clean.select(
-        *[v.alias(k_) for k_, v in keys.items()], AMOUNT, "fraud_flag", "timestamp")
-    names = list(keys)
+    staged = clean.select(*[_report_value(name).alias(name) for name in REPORT_FIELDS],
+                          AMOUNT, "fraud_flag", "timestamp")
+    names = list(REPORT_FIELDS)
     agg = staged.groupingSets([[n] for n in names] + [[]], *names).agg(
         F.grouping_id().alias("gid"),
         F.count(F.lit(1)).alias("n"),
@@ -154,15 +154,21 @@ def transaction_reports(clean: DataFrame, k: int = 10, checkpoint: bool = True)
         F.min("timestamp").alias("first_ts"),
         F.max("timestamp").alias("last_ts"),
     )
-    if checkpoint:
-        agg = agg.checkpoint()
-    n_keys = len(keys)
+    return _ranked_reports(agg.checkpoint() if checkpoint else agg, k)
+
+
+def _grouping(name: str | None) -> int:
+    """The grouping id of the groups by one report field, or of the grand total."""
+    every = (1 << len(REPORT_FIELDS)) - 1
+    return every if name is None else every ^ (1 << (len(REPORT_FIELDS) - 1 - REPORT_FIELDS.index(name)))
+
 
+def _ranked_reports(agg: DataFrame, k: int) -> DataFrame:
+    """The eight reports from the groups of all report fields."""
     def level(name: str) -> Column:
-        bit = n_keys - 1 - list(keys).index(name)
-        return F.col("gid") == F.lit(((1 << n_keys) - 1) ^ (1 << bit))
+        return F.col("gid") == _grouping(name)
 
-    total = agg.filter(F.col("gid") == (1 << n_keys) - 1)
+    total = agg.filter(F.col("gid") == _grouping(None))
     out_cols = ["report", "position", "label", "rows", "amount_sum", "amount_mean",
                 "fraud_rate", "first_ts", "last_ts"]
 
@@ -218,6 +224,60 @@ def transaction_reports(clean: DataFrame, k: int = 10, checkpoint: bool = True)
     return out
 
 
+DATE = "transaction_date"
+_TOTALS = ("n", "n_amount", "amount", "labelled", "fraud")
+
+
+def report_totals(rows: DataFrame) -> DataFrame:
+    """What the eight reports need to know of ``rows``, in a form that can be added up.
+
+    One row per report field and value, and per date. A column ``sign`` of 1 and -1 marks rows
+    that come and rows that go; without it all come. Amounts are added as decimals,
+    so that what goes takes away exactly what came.
+    """
+    sign = F.col("sign") if "sign" in rows.columns else F.lit(1)
+    fields = F.array(*[F.struct(F.lit(name).alias("field"), _report_value(name).cast("string").alias("value"))
+                       for name in (*REPORT_FIELDS, DATE)])
+    counted = rows.select(F.explode(fields).alias("f"), sign.cast("long").alias("sign"), "fraud_flag",
+                          F.col(AMOUNT).cast("decimal(24,4)").alias("amount"))
+    return counted.groupBy("f.field", "f.value").agg(
+        F.sum("sign").alias("n"),
+        F.coalesce(F.sum(F.when(F.col("amount").isNotNull(), F.col("sign"))), F.lit(0)).alias("n_amount"),
+        F.coalesce(F.sum(F.when(F.col("sign") > 0, F.col("amount")).otherwise(-F.col("amount"))),
+                   F.lit(0)).cast("decimal(38,4)").alias("amount"),
+        F.coalesce(F.sum(F.when(F.col("fraud_flag").isNotNull(), F.col("sign"))), F.lit(0)).alias("labelled"),
+        F.coalesce(F.sum(F.when(F.col("fraud_flag"), F.col("sign"))), F.lit(0)).alias("fraud"))
+
+
+def add_totals(totals: DataFrame, changes: DataFrame) -> DataFrame:
+    """Totals after changes; values that no row has any more are gone."""
+    return totals.unionByName(changes).groupBy("field", "value").agg(
+        *[F.sum(c).alias(c) for c in _TOTALS]).withColumn(
+        "amount", F.col("amount").cast("decimal(38,4)")).filter(F.col("n") > 0)
+
+
+def reports_from_totals(totals: DataFrame, current: DataFrame, k: int = 10) -> DataFrame:
+    """The eight reports from stored totals, as :func:`transaction_reports` gives them for ``current``.
+
+    Of ``current`` only the rows of the first and the last date are read, for the times of the
+    first and last transaction.
+    """
+    dates = totals.filter(F.col("field") == DATE)
+    span = dates.agg(F.min("value"), F.max("value")).first()
+    edges = current.filter(F.col(DATE).isin([F.lit(d).cast("date") for d in span if d is not None])).agg(
+        F.min("timestamp").alias("first_ts"), F.max("timestamp").alias("last_ts"))
+    whole = dates.agg(F.lit(None).cast("string").alias("field"), F.lit(None).cast("string").alias("value"),
+                      *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in _TOTALS])
+    groups = totals.filter(F.col("field") != DATE).unionByName(whole).crossJoin(F.broadcast(edges))
+    gid = F.lit(_grouping(None))
+    for name in REPORT_FIELDS:
+        gid = F.when(F.col("field") == name, _grouping(name)).otherwise(gid)
+    return _ranked_reports(groups.select(
+        *[F.when(F.col("field") == name, F.col("value")).alias(name) for name in REPORT_FIELDS],
+        gid.alias("gid"), "n", "n_amount", F.col("amount").cast("double").alias("amount"),
+        F.try_divide(F.col("fraud").cast("double"), F.col("labelled")).alias("rate"), "first_ts", "last_ts"), k)
+
+
 def failure_rate_by_channel_month(clean: DataFrame) -> DataFrame:
     g = clean.groupBy("tx_year", "tx_month", "channel").agg(
         F.count(F.lit(1)).alias("rows"),

@@ -38,6 +38,23 @@ def restated_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.restated_reports(clean, merged)
 
 
+def corrected_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The transaction reports after the late feed, from stored totals and the rows that changed.
+
+    The merged table is read for its first and last date only.
+    """
+    out = new_run_dir(spark, "reports")
+    clean = clean_snapshot_table(spark, data_dir)
+    winners = L.winning_records(read_late(spark, data_dir))
+    tables = {"totals": R.report_totals(clean), "changes": L.signed_changes(clean, winners),
+              "merged": L.upsert(clean, winners)}
+    for name, df in tables.items():
+        S.write_snapshot(df, f"{out}/{name}")
+    totals, changes, merged = (S.read_snapshot(spark, f"{out}/{name}") for name in tables)
+    S.write_snapshot(R.add_totals(totals, R.report_totals(changes)), f"{out}/new_totals")
+    return R.reports_from_totals(S.read_snapshot(spark, f"{out}/new_totals"), merged)
+
+
 def corrections_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.corrections_audit(clean_snapshot_table(spark, data_dir), read_late(spark, data_dir))
 

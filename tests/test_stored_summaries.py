@@ -9,9 +9,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerflow.operators import approx as X
+from ledgerflow.operators import reports as R
+from ledgerflow.operators.late_feed import incremental_upsert, signed_changes, winning_records
 from ledgerflow.operators.sampling import merged_sample, sample_exact, sample_part
 from ledgerflow.plans import approx as P
 from ledgerflow.plans.common import clean_table
+from ledgerflow.plans.late_feed import corrected_reports
+from ledgerflow.sources.tables import read_late
+from tests.compare import assert_same_rows
 
 
 def test_sketches_stay_within_their_error(spark):
@@ -59,3 +64,22 @@ def test_sample_grows_with_each_delivery(spark, sizes):
         assert found.exceptAll(wanted).isEmpty() and found.count() == wanted.count()
     if max(sizes) > 1000:
         assert sum(p.kept.count() for p in parts) < 0.2 * sum(sizes)
+
+
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+def test_corrected_reports_equal_a_full_run(spark, request, which):
+    d = request.getfixturevalue(which)
+    merged = incremental_upsert(clean_table(spark, d), read_late(spark, d))
+    assert_same_rows(corrected_reports(spark, d).toPandas(), R.transaction_reports(merged).toPandas())
+
+
+def test_totals_forget_rows_that_go(spark, tiny_dir):
+    clean, late = clean_table(spark, tiny_dir), read_late(spark, tiny_dir)
+    changes = R.report_totals(signed_changes(clean, winning_records(late)))
+    after = R.add_totals(R.report_totals(clean), changes)
+    back = changes.select("field", "value", *[(-F.col(c)).alias(c) for c in ("n", "n_amount", "amount", "labelled", "fraud")])
+    again, first = R.add_totals(after, back), R.report_totals(clean)
+    assert again.exceptAll(first).isEmpty() and again.count() == first.count()
+    assert not after.exceptAll(first).isEmpty()
+    replayed = signed_changes(incremental_upsert(clean, late), winning_records(late))
+    assert replayed.isEmpty()
