@@ -24,6 +24,7 @@ from ledgerflow.operators.ordered import (
     running_sum_in_key,
     sums_within,
 )
+from ledgerflow.operators.warehouse import owned_accounts
 
 SEQ = "_ingest_seq"
 ORDER = ["timestamp", SEQ]
@@ -65,11 +66,8 @@ def customer_activity_summary(clean: DataFrame) -> DataFrame:
     Rows are first reduced to one summary per account with the customer that the
     account dimension gives it.
     """
-    per_account = clean.groupBy("account_id").agg(
-        F.min_by("customer_id", SEQ).alias("customer_id"),
-        F.count(F.lit(1)).alias("rows"),
-        F.sum("amount_ngn").alias("amount"),
-        F.count_if(F.col("fraud_flag")).alias("fraud"))
+    per_account = owned_accounts(clean, rows=F.count(F.lit(1)), amount=F.sum("amount_ngn"),
+                                 fraud=F.count_if(F.col("fraud_flag")))
     return per_account.groupBy("customer_id").agg(
         F.count(F.lit(1)).cast("bigint").alias("accounts"),
         F.sum("rows").cast("bigint").alias("rows"),
@@ -121,11 +119,9 @@ def account_monthly_statement(clean: DataFrame) -> DataFrame:
 
 
 def account_customer_conflicts(clean: DataFrame) -> DataFrame:
-    g = clean.groupBy("account_id").agg(
-        F.min_by("customer_id", SEQ).alias("kept_customer_id"),
-        distinct_with_null("customer_id").cast("bigint").alias("customers"),
-        F.count(F.lit(1)).cast("bigint").alias("rows"))
-    return g.filter(F.col("customers") >= 2)
+    """Accounts whose rows name several customers (null is one), with the customer kept for them."""
+    return owned_accounts(clean, rows=F.count(F.lit(1))).filter(F.col("customers") >= 2).select(
+        "account_id", F.col("customer_id").alias("kept_customer_id"), "customers", "rows")
 
 
 def account_customer_history(clean: DataFrame) -> DataFrame:

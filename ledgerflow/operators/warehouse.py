@@ -14,13 +14,14 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.text import loose_key
 from ledgerflow.operators.cleaning import CLEAN_CTE as _C
 from ledgerflow.operators.ordered import dense_ids
 from ledgerflow.schema import WAREHOUSE_DDL, spark_type
+from ledgerflow.session import checkpoint_dir
 
 SEQ = "_ingest_seq"
 
@@ -30,14 +31,34 @@ def dim_customer(clean: DataFrame) -> DataFrame:
     return clean.select("customer_id").distinct()
 
 
+def owned_accounts(clean: DataFrame, **sums: Column) -> DataFrame:
+    """One row per account with the customer on its first clean row.
+
+    ``customers`` counts the customers named on its rows (null is one), ``since`` is its
+    earliest time and ``sums`` are counts or sums over its rows. Rows are first
+    reduced to one per account and customer, which needs no sort; picking a text by its
+    sequence at once would sort every row before the shuffle.
+    """
+    pairs = clean.groupBy("account_id", "customer_id").agg(
+        F.min(SEQ).alias("_lf_first"), F.min("timestamp").alias("since"), *[total.alias(name) for name, total in sums.items()])
+    return pairs.groupBy("account_id").agg(
+        F.min_by("customer_id", "_lf_first").alias("customer_id"),
+        F.count(F.lit(1)).alias("customers"), F.min("since").alias("since"),
+        *[F.sum(name).alias(name) for name in sums])
+
+
 def dim_account(clean: DataFrame) -> DataFrame:
-    """One row per account with the customer on its first clean row."""
-    return clean.groupBy("account_id").agg(F.min_by("customer_id", SEQ).alias("customer_id"))
+    return owned_accounts(clean).select("account_id", "customer_id")
 
 
 def first_seen_pairs(clean: DataFrame, keys: tuple[str, str]) -> DataFrame:
-    """Distinct key pairs with the lowest ``_ingest_seq`` on which each appears."""
-    return clean.groupBy(*keys).agg(F.min(SEQ).alias("_lf_first"))
+    """Distinct key pairs with the lowest ``_ingest_seq`` on which each appears.
+
+    They are checkpointed: numbering them reads them more than once, and the clean
+    rows behind them should be read only once.
+    """
+    checkpoint_dir(clean.sparkSession)
+    return clean.groupBy(*keys).agg(F.min(SEQ).alias("_lf_first")).checkpoint()
 
 
 def numbered_dimension(clean: DataFrame, keys: tuple[str, str], id_col: str,
@@ -167,9 +188,8 @@ def extend_dimension(registry: DataFrame, clean: DataFrame, keys: tuple[str, str
 
 def extend_accounts(registry: DataFrame, clean: DataFrame) -> DataFrame:
     """Keep every registry account; add clean accounts missing from it as ACTIVE."""
-    seen = clean.filter(F.col("account_id").isNotNull()).groupBy("account_id").agg(
-        F.min_by("customer_id", SEQ).alias("customer_id"),
-        F.to_date(F.min("timestamp")).alias("opened_on"))
+    seen = owned_accounts(clean.filter(F.col("account_id").isNotNull())).withColumn(
+        "opened_on", F.to_date("since"))
     new = seen.join(registry.select("account_id"), "account_id", "left_anti").select(
         "account_id", "customer_id", F.lit("ACTIVE").alias("account_status"), "opened_on",
         F.lit(True).alias("is_new"))

@@ -50,3 +50,18 @@ def test_reports_and_fact_stay_in_the_jvm(spark, small_dir):
     for df in (R.transaction_reports(clean), W.fact_transactions(clean)):
         plan = executed_plan(df)
         assert "EvalPython" not in plan
+
+
+def test_accounts_are_reduced_before_any_sort(spark, small_dir):
+    rows = clean_table(spark, small_dir).select(
+        W.SEQ, "account_id", "customer_id", "timestamp").checkpoint()
+    plan = executed_plan(W.dim_account(rows))
+    first = plan.index("partial_min(_ingest_seq")
+    assert "HashAggregate" in plan[plan.rindex("\n", 0, first):first]
+    assert "Sort [" not in plan[first:]
+
+
+def test_numbered_dimensions_read_the_raw_split_once(spark, small_dir):
+    merchants = W.dim_merchant(clean_table(spark, small_dir))
+    assert "raw_transactions" not in merchants._jdf.queryExecution().optimizedPlan().toString()
+    assert "FileScan" not in executed_plan(merchants)
