@@ -15,18 +15,20 @@ from __future__ import annotations
 import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import reduce
 from itertools import repeat
 from math import ceil, log
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from ledgerflow.llm.work import documents, rows_where
+from ledgerflow.llm.work import documents, rows_where, saved, with_computed
 from ledgerflow.sources.tables import read_table
 
 LEAST_OVERLAP = 0.8
@@ -52,10 +54,35 @@ def question_and_answer(text: str | None) -> tuple[str, str]:
     return (" ".join(parts[:-1]), parts[-1]) if len(parts) > 1 else (parts[0], "")
 
 
+def pair_keys(tokens: list[bytes]) -> list[int]:
+    """A whole number for each pair of adjacent words."""
+    joined = map(b" ".join, zip(tokens, tokens[1:]))
+    return np.fromiter(map(xxhash.xxh64_intdigest, joined), np.uint64).view(np.int64).tolist()
+
+
+@dataclass(frozen=True)
+class Frequencies:
+    """How many items a benchmark has, their mean number of terms, and the items with each term."""
+
+    items: int
+    mean: float
+    holders: dict[int, int]
+
+    @classmethod
+    def of(cls, texts: list[list[bytes]]) -> Frequencies:
+        keys = [pair_keys(t) for t in texts]
+        return cls(len(keys), sum(map(len, keys)) / max(1, len(keys)),
+                   Counter(x for own in keys for x in set(own)))
+
+
 class Index:
-    """Posting lists of benchmark items with the highest weight of each list and block."""
+    """Posting lists of benchmark items with the highest weight of each list and block.
+
+    ``items`` may be a part of a benchmark; ``frequencies`` are then those of the whole, so
+    that an item has the same weights in whatever part it lies.
+    """
 
-    def __init__(self, items: list[tuple[int, str | None]]):
+    def __init__(self, items: list[tuple[int, str | None]], frequencies: Frequencies | None = None):
         self.ids = [i for i, _ in items]
         parts = [tuple(map(words, question_and_answer(t))) for _, t in items]
         texts = [q + a for q, a in parts]
@@ -65,13 +92,13 @@ class Index:
         self.longest = max(map(len, texts), default=0)
         self.number = {w: k for k, w in enumerate(sorted({w for t in texts for w in t}), 1)}
         terms = [self.terms(t).tolist() for t in texts]
-        found = Counter(x for t in terms for x in set(t))
-        mean = sum(map(len, terms)) / max(1, len(terms))
+        corpus = frequencies or Frequencies.of(texts)
+        found = {x: corpus.holders[key] for own, t in zip(terms, texts) for x, key in zip(own, pair_keys(t))}
         self.lowest = [1.0] * len(texts)
         postings: defaultdict[int, list[tuple[int, float]]] = defaultdict(list)
         for item, own in enumerate(terms):
-            weight = {x: log(1 + (len(terms) - found[x] + 0.5) / (found[x] + 0.5)) * n * (K1 + 1)
-                      / (n + K1 * (1 - B + B * len(own) / mean)) for x, n in Counter(own).items()}
+            weight = {x: log(1 + (corpus.items - found[x] + 0.5) / (found[x] + 0.5)) * n * (K1 + 1)
+                      / (n + K1 * (1 - B + B * len(own) / corpus.mean)) for x, n in Counter(own).items()}
             total = sum(weight.values())
             if weight:
                 ways = [t for t in (texts[item], parts[item][0]) if len(t) > 1]
@@ -194,12 +221,24 @@ class Index:
 
 
 def indexes(items: DataFrame) -> Iterator[Index]:
-    """Indexes of at most about ``SHARD_ITEMS`` items that together hold all of ``items``."""
-    usable = items.where("text is not null and trim(text) <> ''").select("item_id", "text")
-    shards = max(1, ceil(usable.count() / SHARD_ITEMS))
+    """Indexes of at most about ``SHARD_ITEMS`` items that together hold all of ``items``.
+
+    Spark counts the items that hold each term over the whole benchmark, and an index
+    is given the counts of its own terms.
+    """
+    usable = saved(with_computed(
+        items.where("text is not null and trim(text) <> ''").select("item_id", "text"),
+        ["item_id", "text"], "keys array<long>",
+        lambda batch: [[pair_keys(words(t)) for t in batch.column("text").to_pylist()]]), "benchmark-terms")
+    count, mean = usable.agg(F.count(F.lit(1)), F.avg(F.size("keys"))).first()
+    shards = max(1, ceil(count / SHARD_ITEMS))
+    key = F.explode(F.array_distinct("keys")).alias("key")
+    holders = saved(usable.select(key).groupBy("key").count(), "benchmark-frequencies")
     for shard in range(shards):
         own = usable.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(shards)) == shard)
-        yield Index([tuple(r) for r in own.orderBy("item_id", "text").collect()])
+        known = holders.join(own.select(key), "key", "left_semi").toPandas()
+        yield Index([tuple(r) for r in own.select("item_id", "text").orderBy("item_id", "text").collect()],
+                    Frequencies(count, mean or 0.0, dict(zip(known["key"].tolist(), known["count"].tolist()))))
 
 
 def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
@@ -215,8 +254,8 @@ def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     question of a single word counts only as part of its item. Repeated items are
     each reported.
 
-    An index takes at most ``SHARD_ITEMS`` items to the executors. A larger
-    benchmark is dealt into that many more indexes, each run over all texts.
+    An index takes about ``SHARD_ITEMS`` items to the executors. A larger benchmark is
+    dealt into more indexes, each run over all texts; scores don't depend on that.
     """
     types = {"doc_id": docs.schema["doc_id"].dataType, "item_id": items.schema["item_id"].dataType}
     fields = ", ".join(f"{n} {t.simpleString()}" for n, t in types.items())

@@ -110,6 +110,19 @@ def test_search_skips_no_item():
             assert found <= {i for i, s in scores.items() if s > least - 1e-9}
 
 
+def test_scores_do_not_depend_on_how_a_benchmark_is_split(spark, monkeypatch):
+    draw = random.Random(3)
+    items = [(i, " ".join(f"w{draw.randrange(12)}" for _ in range(draw.randrange(1, 15)))) for i in range(60)]
+    texts = [(i, f"before {items[i][1]} after") for i in range(40)]
+    rows = spark.createDataFrame(texts, "doc_id long, text string")
+    benchmark = spark.createDataFrame([*items, (60, None), (61, " ")], "item_id long, text string")
+    whole = sorted(decontamination.find_leaks(rows, benchmark).collect())
+    monkeypatch.setattr(decontamination, "SHARD_ITEMS", 17)
+    split = sorted(decontamination.find_leaks(rows, benchmark).collect())
+    assert [r[:2] for r in whole] == [r[:2] for r in split] and len(whole) > 30
+    assert np.allclose([r[2:] for r in whole], [r[2:] for r in split])
+
+
 def contained(item: str, text: str) -> bool:
     """Whether a text of one passage contains an item, by comparing all their words."""
     def share(part):
