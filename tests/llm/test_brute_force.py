@@ -85,6 +85,22 @@ def test_links_equal_all_pairs(spark):
     assert all(found[i]["class_id"] == found[j]["class_id"] for i, x in enumerate(linked) for j in x)
 
 
+def test_prefixes_get_shorter_until_recall_is_reached(spark, monkeypatch):
+    """Pairs right above the threshold: whole paths would miss some of them."""
+    texts = []
+    for pair in range(400):
+        words = [f"p{pair}w{i}" for i in range(104)]
+        texts += [" ".join(words), " ".join([*words[:93], *(f"p{pair}e{i}" for i in range(11))])]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    used = []
+    monkeypatch.setattr(jaccard_forest, "meetings",
+                        lambda texts, length, make=jaccard_forest.meetings: used.append(length) or make(texts, length))
+    found = jaccard_forest.near_duplicates(rows).collect()
+    assert used[-1] < jaccard_forest.LEVELS
+    assert sum(r["n_links"] == 1 for r in found) >= 0.98 * len(texts)
+    assert all(r["class_id"] == r["doc_id"] - r["doc_id"] % 2 for r in found if r["n_links"])
+
+
 def test_large_groups_are_compared_in_blocks(spark, monkeypatch):
     monkeypatch.setattr(jaccard_forest, "BLOCK_TEXTS", 7)
     base = [f"w{i}" for i in range(60)]
