@@ -34,8 +34,8 @@ from ledgerflow.llm.work import documents, remainder, saved, shuffle_width
 CLASSES = 8192
 STATES = 8
 ROUNDS = 7
-WINDOW = 256
-SIDE_BY_SIDE = 2048
+WINDOW = 2048
+SIDE_BY_SIDE = 512
 PACK_BYTES = 8 << 20
 END = b" "
 
@@ -54,8 +54,8 @@ def packed(docs: DataFrame, teaches: Column, buckets: int) -> DataFrame:
     A pack has one row with ``bucket`` -1: its documents' ids, whether each
     teaches, where each ends, the word number of every token and the class of
     every word. Its other rows hold the words of one bucket and how often the
-    teaching documents use them. A class lies in one bucket. Words are numbered
-    in the order of the buckets' rows.
+    teaching documents use them. Words are numbered in the order of the buckets'
+    rows.
     """
     key = docs.schema["doc_id"].dataType.simpleString()
     schema = (f"pack string, bucket int, doc_ids array<{key}>, teaches array<boolean>, "
@@ -84,13 +84,14 @@ def _pack(batch: pa.RecordBatch, buckets: int, names: list[str], types: list) ->
     flat = np.concatenate(tokens) if tokens else np.zeros(0, np.int32)
     words = list(number)
     classes = np.fromiter(map(word_class, words), np.int32, len(words))
-    order = np.argsort(classes % buckets, kind="stable")
+    used = np.fromiter(map(crc32, words), np.int64, len(words)) % buckets
+    order = np.argsort(used, kind="stable")
     place = np.empty(len(words), np.int32)
     place[order] = np.arange(len(words))
-    flat, classes = place[flat], classes[order]
+    flat, classes, used = place[flat], classes[order], used[order]
     taught = np.repeat(teaches, np.diff(ends, prepend=0))
     counts = np.bincount(flat[taught], minlength=len(words)).astype(np.int64)
-    pack, used = uuid4().hex, classes % buckets
+    pack = uuid4().hex
     starts = np.flatnonzero(np.diff(used, prepend=-1))
     spans = list(zip(starts, [*starts[1:], len(words)]))
     none = [None] * len(spans)
@@ -108,9 +109,8 @@ def _pack(batch: pa.RecordBatch, buckets: int, names: list[str], types: list) ->
 def corpus_counts(packs: DataFrame) -> DataFrame:
     """For every pack and bucket, the corpus counts of the pack's words in that bucket.
 
-    A row without a pack holds the bucket's totals instead: class, tokens and
-    distinct words, three numbers for each of its classes. A bucket is one
-    group; it holds each pack's distinct words once, however common they are.
+    A row without a pack holds the bucket's ``totals`` instead: tokens and
+    distinct words of each class. A bucket is one group; it holds each pack's distinct words once, however common they are.
     """
     def look_up(table: pa.Table) -> pa.Table:
         number: defaultdict[bytes, int] = defaultdict()
@@ -124,21 +124,39 @@ def corpus_counts(packs: DataFrame) -> DataFrame:
             count[ids] += np.frombuffer(part.as_py(), np.int64)
         classes = np.fromiter(map(word_class, number), np.int64, len(number))
         present = np.unique(classes)
-        totals = np.stack([present,
-                           np.bincount(classes, count, CLASSES)[present].astype(np.int64),
-                           np.bincount(classes, count > 0, CLASSES)[present].astype(np.int64)])
+        totals = pa.StructArray.from_arrays([
+            pa.array(present), pa.array(np.bincount(classes, count, CLASSES)[present].astype(np.int64)),
+            pa.array(np.bincount(classes, count > 0, CLASSES)[present].astype(np.int64))],
+            ["class", "tokens", "words"])
+        whole = pa.ListArray.from_arrays(pa.array([0, len(totals)], pa.int32()), totals)
         return pa.table({
             "pack": pa.array([*table.column("pack").to_pylist(), None], pa.string()),
             "bucket": pa.array([*table.column("bucket").to_pylist(), -1], pa.int32()),
-            "counts": pa.array([*(count[ids].tobytes() for ids in asked), totals.tobytes()],
-                               pa.binary())})
+            "counts": pa.array([*(count[ids].tobytes() for ids in asked), None], pa.binary()),
+            "totals": pa.concat_arrays([pa.nulls(len(asked), whole.type), whole])})
 
     return packs.where("bucket >= 0").select("pack", "bucket", "words", "counts").groupBy(
-        "bucket").applyInArrow(look_up, "pack string, bucket int, counts binary")
+        "bucket").applyInArrow(look_up, "pack string, bucket int, counts binary, "
+                                        "totals array<struct<class: long, tokens: long, words: long>>")
 
 
 # --- latent states ---------------------------------------------------------
 
+def cut(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Documents as consecutive parts of at most ``WINDOW`` tokens: document, turn, begin, length."""
+    parts = -(-(ends - starts) // WINDOW)
+    doc = np.repeat(np.arange(len(ends)), parts)
+    turn = np.arange(len(doc)) - np.repeat(np.cumsum(parts) - parts, parts)
+    begin = starts[doc] + turn * WINDOW
+    return doc, turn, begin, np.minimum(begin + WINDOW, ends[doc]) - begin
+
+
+def in_turn(turn: np.ndarray) -> list[np.ndarray]:
+    """Positions of equal values of ``turn``, lowest first."""
+    order = np.argsort(turn, kind="stable")
+    return np.split(order, np.flatnonzero(np.diff(turn[order])) + 1)
+
+
 @dataclass(frozen=True)
 class States:
     """Probabilities of the first state, of state changes, and of each class in each state."""
@@ -162,19 +180,13 @@ class States:
         resulting matrices are then applied in order, which gives exactly what
         one long recursion would.
         """
-        starts = np.concatenate([[0], ends[:-1]])
-        parts = -(-(ends - starts) // WINDOW)
-        doc = np.repeat(np.arange(len(ends)), parts)
-        turn = np.arange(len(doc)) - np.repeat(np.cumsum(parts) - parts, parts)
-        begin = starts[doc] + turn * WINDOW
-        length = np.minimum(begin + WINDOW, ends[doc]) - begin
+        doc, turn, begin, length = cut(np.concatenate([[0], ends[:-1]]), ends)
         opening = turn == 0
         state, total = self._run(classes, begin[opening], length[opening], True)
         state = state[:, 0]
         rest, scale = self._run(classes, begin[~opening], length[~opening], False)
         later = np.flatnonzero(~opening)
-        by_turn = np.argsort(turn[later], kind="stable")
-        for rows in np.split(by_turn, np.flatnonzero(np.diff(turn[later][by_turn])) + 1):
+        for rows in in_turn(turn[later]):
             d = doc[later[rows]]
             state[d] = np.einsum("nk,nkj->nj", state[d], rest[rows])
             norm = state[d].sum(axis=1)
@@ -208,45 +220,80 @@ class States:
             scales[lot] += np.log10(norm)
         return out, scales
 
-    def expected(self, classes: np.ndarray, begin: np.ndarray, length: np.ndarray,
+    def _surroundings(self, classes: np.ndarray, turn: np.ndarray, begin: np.ndarray,
+                      length: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """What the rest of its document says about each part.
+
+        The state's probabilities right before the part, given all that comes before
+        (zeros for a first part), and the relative likelihood of all that follows
+        for each state at the part's end.
+        """
+        before, after = np.zeros((len(turn), len(self.first))), np.ones((len(turn), len(self.first)))
+        later = np.flatnonzero(turn > 0)
+        if not len(later):
+            return before, after
+        opening = later[turn[later] == 1] - 1
+        before[opening + 1] = self._run(classes, begin[opening], length[opening], True)[0][:, 0]
+        through = self._run(classes, begin[later], length[later], False)[0]
+        goes_on = np.append(turn[1:] > 0, False)
+        turns = in_turn(turn[later])
+        for rows in turns:
+            rows = rows[goes_on[later[rows]]]
+            state = np.einsum("nk,nkj->nj", before[later[rows]], through[rows])
+            before[later[rows] + 1] = state / state.sum(axis=1, keepdims=True)
+        for rows in reversed(turns):
+            rest = np.einsum("nkj,nj->nk", through[rows], after[later[rows]])
+            after[later[rows] - 1] = rest / rest.sum(axis=1, keepdims=True)
+        return before, after
+
+    def expected(self, classes: np.ndarray, starts: np.ndarray, ends: np.ndarray,
                  first: np.ndarray, change: np.ndarray, emit: np.ndarray) -> None:
-        """Add the expected counts of the given parts of a corpus to the three arrays."""
-        k = len(self.first)
+        """Add the expected counts of the given documents to the three arrays.
+
+        Long documents are cut into parts that run side by side. Each part starts
+        and ends with what the rest of its document says, so the counts are those
+        of one long recursion.
+        """
+        _, turn, begin, length = cut(starts, ends)
+        before, after = self._surroundings(classes, turn, begin, length)
         order = np.argsort(-length, kind="stable")
         for lot in np.array_split(order, max(1, -(-len(order) // SIDE_BY_SIDE))):
             if not len(lot):
                 continue
-            at, left = begin[lot], length[lot]
+            at, left, opening = begin[lot], length[lot], turn[lot] == 0
             ahead, emitted, seen = [], [], []
             for t in range(left[0]):
                 n = int(np.searchsorted(-left, -t, side="left"))
                 seen.append(classes[at[:n] + t])
                 e = self.emit[seen[-1]]
-                a = e * (ahead[-1][:n] @ self.change if t else self.first)
+                a = e * (ahead[-1][:n] @ self.change if t else
+                         np.where(opening[:, None], self.first, before[lot] @ self.change))
                 norm = a.sum(axis=1, keepdims=True)
                 ahead.append(a / norm)
                 emitted.append(e / norm)
             weights = [None] * len(ahead)
-            back = np.ones((0, k))
+            back = np.ones((0, len(self.first)))
             for t in range(len(ahead) - 1, -1, -1):
                 n, m = len(ahead[t]), len(back)
-                weight = ahead[t].copy()
-                if t + 1 < len(ahead):
+                if m:
                     pushed = emitted[t + 1] * back
                     change += self.change * (ahead[t][:m].T @ pushed)
                     back = pushed @ self.change.T
-                    weight[:m] *= back
-                back = np.concatenate([back, np.ones((n - m, k))])
-                weights[t] = weight
-            first += weights[0].sum(axis=0)
+                if n > m:
+                    ending = after[lot[m:n]]
+                    back = np.concatenate(
+                        [back, ending / (ahead[t][m:] * ending).sum(axis=1, keepdims=True)])
+                weights[t] = ahead[t] * back
+            first += weights[0][opening].sum(axis=0)
+            change += self.change * (before[lot].T @ (emitted[0] * back))
             where, weight = np.concatenate(seen), np.concatenate(weights)
-            for s in range(k):
+            for s in range(len(self.first)):
                 emit[:, s] += np.bincount(where, weight[:, s], CLASSES)
 
 
 def train(packs: DataFrame, class_tokens: np.ndarray, states: int = STATES,
           rounds: int = ROUNDS, seed: int = 5) -> States:
-    """Baum-Welch over all teaching documents, in parts of at most ``WINDOW`` tokens.
+    """Baum-Welch over all teaching documents.
 
     The states start as copies of the corpus's class frequencies with random
     factors, and stay put from word to word nine times in ten.
@@ -265,11 +312,7 @@ def train(packs: DataFrame, class_tokens: np.ndarray, states: int = STATES,
             for row in range(batch.num_rows):
                 teaches, ends, classes = _lesson(batch, row)
                 starts = np.concatenate([[0], ends[:-1]])[teaches]
-                begin = [np.arange(a, b, WINDOW) for a, b in zip(starts, ends[teaches])]
-                if begin:
-                    length = np.concatenate([np.minimum(b + WINDOW, e) - b
-                                             for b, e in zip(begin, ends[teaches])])
-                    model.expected(classes, np.concatenate(begin), length, first, change, emit)
+                model.expected(classes, starts, ends[teaches], first, change, emit)
         used = np.flatnonzero(emit.any(axis=1))
         cells = np.concatenate([first[None], change, emit[used]])
         yield pa.RecordBatch.from_arrays(
@@ -310,9 +353,9 @@ def score_texts(docs: DataFrame, teaches: Column, states: int = STATES,
     packs = saved(packed(docs, teaches, shuffle_width(docs.sparkSession)), "word-packs")
     answers = saved(corpus_counts(packs), "word-counts")
     per_class = np.zeros((2, CLASSES), np.int64)
-    for row in answers.where("pack is null").select("counts").toLocalIterator():
-        classes, *totals = np.frombuffer(row["counts"], np.int64).reshape(3, -1)
-        per_class[:, classes] = totals
+    totals = answers.where("pack is null").select(F.inline("totals")).groupBy("class").agg(
+        F.sum("tokens").alias("tokens"), F.sum("words").alias("words")).toPandas()
+    per_class[:, totals["class"]] = totals[["tokens", "words"]].to_numpy().T
     n, v = (int(x) for x in per_class.sum(axis=1))
     model = train(packs, per_class[0], states, rounds)
     share = np.log10(per_class.sum(axis=0) + 1.0)
@@ -335,7 +378,7 @@ def score_texts(docs: DataFrame, teaches: Column, states: int = STATES,
             names=["doc_id", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
     texts = packs.where("bucket = -1").select("pack", "doc_ids", "teaches", "ends", "tokens", "classes")
-    return texts.groupBy("pack").cogroup(answers.where("pack is not null").groupBy("pack")).applyInArrow(
+    return texts.groupBy("pack").cogroup(answers.where("pack is not null").drop("totals").groupBy("pack")).applyInArrow(
         score, f"doc_id {key}, n_tokens long, n_known long, train_tokens long, "
                "base_score double, score double")
 

@@ -60,6 +60,34 @@ def test_forward_recursion_equals_one_long_product():
         assert math.isclose(got, total, rel_tol=1e-9)
 
 
+def test_expected_counts_equal_one_long_recursion(monkeypatch):
+    monkeypatch.setattr(markov_lm, "WINDOW", 8)
+    monkeypatch.setattr(markov_lm, "SIDE_BY_SIDE", 3)
+    draw = np.random.default_rng(2)
+    model = markov_lm.States.from_counts(draw.random(3), draw.random((3, 3)),
+                                         draw.random((markov_lm.CLASSES, 3)))
+    lengths = np.array([1, 5, 8, 9, 16, 43, 2])
+    classes, ends = draw.integers(0, 50, lengths.sum()), np.cumsum(lengths)
+    found = np.zeros(3), np.zeros((3, 3)), np.zeros((markov_lm.CLASSES, 3))
+    model.expected(classes, ends - lengths, ends, *found)
+    first, change, emit = (np.zeros_like(x) for x in found)
+    for begin, end in zip(ends - lengths, ends):
+        text = classes[begin:end]
+        ahead, back = [model.first * model.emit[text[0]]], [np.ones(3)]
+        for c in text[1:]:
+            ahead.append(ahead[-1] @ model.change * model.emit[c])
+        for c in text[:0:-1]:
+            back.insert(0, model.change @ (model.emit[c] * back[0]))
+        whole = ahead[-1].sum()
+        first += ahead[0] * back[0] / whole
+        for i, c in enumerate(text):
+            emit[c] += ahead[i] * back[i] / whole
+            if i:
+                change += model.change * np.outer(ahead[i - 1], model.emit[c] * back[i]) / whole
+    for got, right in zip(found, (first, change, emit)):
+        np.testing.assert_allclose(got, right, rtol=1e-8)
+
+
 def test_quality_on_held_out_labels(spark, small_dir):
     found = quality.score_quality(spark, small_dir).join(
         spark.read.parquet(f"{small_dir}/labels.parquet"), "doc_id").where("held_out").toPandas()
