@@ -32,8 +32,6 @@ SIMILARITY = 0.8
 TREES = 20
 LEVELS = 8
 RECALL = 0.995
-# Pairs whose similarity is looked at to measure recall.
-MEASURED_PAIRS = 5000
 # Sizes of blocks and cells, in texts; a long text counts once for every thousand words.
 BLOCK_TEXTS = 400
 CELL_TEXTS = 1500
@@ -123,14 +121,10 @@ def recall_by_length(docs: DataFrame, texts: DataFrame, met: DataFrame, shingle_
                      similarity: float) -> list[float]:
     """Share of the links in ``met`` that also meet under prefixes of 1, 2, ... ``LEVELS``.
 
-    About ``MEASURED_PAIRS`` texts, chosen by a hash, are compared with the least
-    text they meet; pairs below ``similarity`` don't count. Without any link every
-    share is 1.
+    Every text is compared with the least text it meets; pairs below ``similarity``
+    don't count. Without any link every share is 1.
     """
-    others = met.where("doc_id <> least")
-    every = max(1, others.count() // MEASURED_PAIRS)
-    pairs = saved(others.where(F.pmod(F.xxhash64("doc_id", F.lit("measured")), F.lit(every)) == 0)
-                  .select("doc_id", "least"), "measured-pairs")
+    pairs = met.where("doc_id <> least").select("doc_id", "least")
     chosen = pairs.select("doc_id").union(pairs.select("least")).distinct()
     # Written first, so that Spark knows how few they are when it joins the texts.
     paths = saved(texts.select("doc_id", "paths").join(chosen, "doc_id"), "measured-paths")

@@ -129,6 +129,17 @@ def test_prefixes_get_shorter_until_recall_is_reached(spark, monkeypatch):
     assert all(r["class_id"] == r["doc_id"] - r["doc_id"] % 2 for r in found if r["n_links"])
 
 
+def test_recall_is_measured_on_every_text_that_meets_another(spark):
+    n = 10_000
+    one, other = bytes(320), bytes([1]) * 320
+    ids = spark.range(2 * n).withColumnRenamed("id", "doc_id")
+    docs = ids.withColumn("text", F.lit("the same few words"))
+    texts = ids.withColumn("paths", F.when(F.col("doc_id") == 2 * n - 1, F.lit(other)).otherwise(F.lit(one)))
+    met = ids.where("doc_id % 2 = 1").withColumn("least", F.col("doc_id") - 1)
+    shares = jaccard_forest.recall_by_length(docs, texts, met, 5, 0.8)
+    assert shares == [(n - 1) / n] * jaccard_forest.LEVELS
+
+
 def test_large_groups_are_compared_in_blocks(spark, monkeypatch):
     monkeypatch.setattr(jaccard_forest, "BLOCK_TEXTS", 7)
     base = [f"w{i}" for i in range(60)]
