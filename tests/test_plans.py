@@ -7,9 +7,11 @@ import re
 import pytest
 
 from ledgerflow.operators import accounts as A
+from ledgerflow.operators import cleaning as C
 from ledgerflow.operators import reports as R
 from ledgerflow.operators import warehouse as W
 from ledgerflow.plans.common import clean_table
+from ledgerflow.sources.tables import read_raw
 
 
 def executed_plan(df) -> str:
@@ -65,3 +67,14 @@ def test_numbered_dimensions_read_the_raw_split_once(spark, small_dir):
     merchants = W.dim_merchant(clean_table(spark, small_dir))
     assert "raw_transactions" not in merchants._jdf.queryExecution().optimizedPlan().toString()
     assert "FileScan" not in executed_plan(merchants)
+
+
+def test_labels_need_no_shuffle_once_repeated_ids_are_stored(spark, small_dir, out_dir):
+    def store(ids):
+        ids.write.parquet(f"{out_dir}/ids")
+        return spark.read.parquet(f"{out_dir}/ids")
+
+    raw = read_raw(spark, small_dir)
+    rows = C.labelled(raw, store=store)
+    assert exchanges(executed_plan(C.kept_rows(rows))) == []
+    assert C.kept_rows(rows).count() == C.clean(raw).count()
