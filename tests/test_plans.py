@@ -5,11 +5,13 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerflow.operators import accounts as A
 from ledgerflow.operators import cleaning as C
 from ledgerflow.operators import reports as R
 from ledgerflow.operators import warehouse as W
+from ledgerflow.operators.ordered import previous_in_key, running_sum_in_key
 from ledgerflow.plans.common import clean_table
 from ledgerflow.sources.tables import read_raw
 
@@ -78,3 +80,16 @@ def test_labels_need_no_shuffle_once_repeated_ids_are_stored(spark, small_dir, o
     rows = C.labelled(raw, store=store)
     assert exchanges(executed_plan(C.kept_rows(rows))) == []
     assert C.kept_rows(rows).count() == C.clean(raw).count()
+
+
+def test_summaries_come_back_without_moving_the_rows_again(spark):
+    rows = spark.range(20).selectExpr("cast(id % 3 as string) account", "id at", "id % 5 part")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for df in (previous_in_key(rows, ["account"], ["at"], ["at"], F.floor(F.col("at") / 4)),
+                   running_sum_in_key(rows, ["account"], ["at"], "part", "total", F.floor(F.col("at") / 4))):
+            # The rows, their summaries, these in order of the key, and back to their slices.
+            assert len(exchanges(executed_plan(df))) == 4
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
