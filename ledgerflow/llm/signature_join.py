@@ -142,7 +142,9 @@ def candidates(live: DataFrame, list_texts: int) -> DataFrame:
     """Links between texts that match in enough coordinates, as many as hold their groups together.
 
     Lists of more than ``list_texts`` texts are cut into blocks, and each pair of blocks is
-    a task of its own.
+    a task of its own. Every list links its texts to its own first one. A text keeps only the
+    link to the least of these, and they are linked to it instead: many texts share those
+    links, so about one for each text is left instead of one for each of its lists.
     """
     prefix = F.slice("posts", 1, F.size("posts") - MATCHES + 1)
     lists = live.select("doc_id", F.col("posts.value").alias("signature"), F.explode(prefix).alias("post"))
@@ -157,11 +159,15 @@ def candidates(live: DataFrame, list_texts: int) -> DataFrame:
         F.xxhash64("value", F.least("block", "other"), F.greatest("block", "other")).alias("cell"))
 
     def merge(cell: pd.DataFrame) -> pd.DataFrame:
+        cell = cell.sort_values("doc_id")
         counts = cell["value"].map(cell["value"].value_counts())
         return _all([_edges(group, merged(group["signature"].tolist()))
                      for _, group in cell[counts > 1].groupby("value")])
 
-    return whole.union(cut).groupBy("cell").applyInPandas(merge, "doc_id long, near long").distinct()
+    firsts = whole.union(cut).groupBy("cell").applyInPandas(merge, "doc_id long, near long").groupBy("doc_id").agg(
+        F.collect_set("near").alias("nears"), F.min("near").alias("least"))
+    return firsts.select(F.explode(F.array_append("nears", F.col("doc_id"))).alias("doc_id"),
+                         F.col("least").alias("near")).where("doc_id <> near").distinct()
 
 
 def confirmed(docs: DataFrame, cells: DataFrame, similarity: int, width: int) -> DataFrame:

@@ -75,3 +75,12 @@ def test_odd_rows(spark):
     assert found == sorted([(None, 3, None, True), (None, 0, None, True), (4, 3, 2, False), (4, 3, 2, False),
                             (2, 3, 2, True), (7, 1, 7, True), (8, 1, 8, True), (9, 3, 9, True), (9, 4, 9, True)], key=str)
     assert J.near_copies(docs.limit(0)).collect() == []
+
+
+def test_close_copies_have_about_one_link_each(spark):
+    base = [f"w{i}" for i in range(150)]
+    texts = [" ".join([*base[:i % 140], f"new{i}", *base[i % 140 + 1:]]) for i in range(300)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    live = J.posted(J.signed(docs, 5))
+    found = J.candidates(live, 10_000)
+    assert live.count() - 1 <= found.count() <= 1.5 * live.count()
