@@ -13,7 +13,7 @@ from ledgerflow.operators import reports as R
 from ledgerflow.operators import warehouse as W
 from ledgerflow.operators.ordered import previous_in_key, running_sum_in_key
 from ledgerflow.plans.common import clean_table
-from ledgerflow.sources.tables import read_raw
+from ledgerflow.sources.tables import read_raw, read_split
 
 
 def executed_plan(df) -> str:
@@ -93,3 +93,15 @@ def test_summaries_come_back_without_moving_the_rows_again(spark):
             assert len(exchanges(executed_plan(df))) == 4
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_source_order_is_attached_without_moving_the_rows(spark, small_dir, out_dir):
+    read_raw(spark, small_dir).drop("_ingest_seq").coalesce(1).write.parquet(f"{out_dir}/split")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    # No table counts as small, as with the row counts of a large split.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        # Only the counts per file move: to their file's sum and to the running total.
+        assert len(exchanges(executed_plan(read_split(spark, f"{out_dir}/split")))) == 2
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
