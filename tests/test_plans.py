@@ -95,13 +95,16 @@ def test_summaries_come_back_without_moving_the_rows_again(spark):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
 
 
-def test_source_order_is_attached_without_moving_the_rows(spark, small_dir, out_dir):
-    read_raw(spark, small_dir).drop("_ingest_seq").coalesce(1).write.parquet(f"{out_dir}/split")
+@pytest.mark.parametrize("files", [1, 3])
+def test_source_order_is_attached_without_moving_the_rows(spark, out_dir, files):
+    spark.range(0, 30, 1, files).write.parquet(f"{out_dir}/split")
     before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     # No table counts as small, as with the row counts of a large split.
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
         # Only the counts per file move: to their file's sum and to the running total.
-        assert len(exchanges(executed_plan(read_split(spark, f"{out_dir}/split")))) == 2
+        split = read_split(spark, f"{out_dir}/split")
+        assert len(exchanges(executed_plan(split))) == 2
+        assert sorted(r["_ingest_seq"] for r in split.collect()) == list(range(30))
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
